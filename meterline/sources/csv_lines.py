@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from meterline.operators.broadcast import broadcast_if_small
 from meterline.sources.trips import GREEN_COLUMNS, YELLOW_COLUMNS, file_name
 
-# A comma outside double quotes: followed by an even number of quotes up to the end.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma outside double quotes has an even number of quotes before it. Java patterns
+# cannot look behind without bound, so lines are split reversed, where the same comma
+# has an even number of quotes after it.
+FIELD_SPLIT_REVERSED = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 PLAIN_INTEGER = r"^[+-]?\d+$"
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -52,8 +54,10 @@ TYPED_COLUMNS = [
 
 
 def split_fields(line: Column) -> Column:
-    """Raw fields of a line (quotes still on), empty fields kept."""
-    return F.split(line, FIELD_SPLIT, -1)
+    """Raw fields of a line (quotes still on), empty fields kept: the line splits at
+    every comma with an even number of double quotes before it."""
+    pieces = F.split(F.reverse(line), FIELD_SPLIT_REVERSED, -1)
+    return F.transform(F.reverse(pieces), lambda p: F.reverse(p))
 
 
 def unquote(field: Column) -> Column:
@@ -69,7 +73,7 @@ def service_of(source_file: Column) -> Column:
 def _timestamp(v: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' as timestamp_ntz; NULL when the text is not such a
     timestamp or names no real time (month 13, February 30)."""
-    ok = v.rlike(TIMESTAMP_TEXT)
+    ok = v.rlike(TIMESTAMP_TEXT) & (F.substring(v, 18, 2).cast("int") < 60)
     ts = F.try_make_timestamp_ntz(
         F.substring(v, 1, 4).cast("int"), F.substring(v, 6, 2).cast("int"),
         F.substring(v, 9, 2).cast("int"), F.substring(v, 12, 2).cast("int"),
@@ -100,7 +104,7 @@ def _typed_checks(header: Column, fields: Column):
         pos = _header_position(header, name)
         raw = _empty_to_null(F.when(pos > 0, F.get(fields, pos - 1)))
         if name in INTEGER_COLUMNS:
-            num = F.when(raw.rlike(DECIMAL_NUMBER), raw.try_cast("decimal(38,9)"))
+            num = F.when(raw.rlike(DECIMAL_NUMBER), raw.try_cast("decimal(38,18)"))
             whole = F.when(num == F.floor(num), F.floor(num).try_cast("bigint"))
             reason = (F.when(raw.isNull(), None)
                       .when(num.isNull(), "not_a_number")
