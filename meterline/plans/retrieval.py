@@ -18,8 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from meterline.functions.tokens import tokens
 from meterline.operators.topk import top_k_per_group
@@ -180,9 +182,6 @@ def model_embedding(df: DataFrame, id_col: str, text_col: str,
     """(id, embedding) from a caller's model: ``model`` takes a pandas Series of texts
     and returns a sequence of vectors of length ``dim``. It runs in Arrow batches on
     the executors through a pandas UDF."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
-
     @pandas_udf("array<float>")
     def embed(texts: pd.Series) -> pd.Series:
         vectors = model(texts.fillna(""))
