@@ -97,33 +97,6 @@ def _header_position(header: Column, name: str) -> Column:
     return F.array_position(header, name).cast("int")
 
 
-def _typed_checks(header: Column, fields: Column):
-    """For each typed column: its header position, parsed value and failure reason."""
-    out = {}
-    for name in TYPED_COLUMNS:
-        pos = _header_position(header, name)
-        raw = _empty_to_null(F.when(pos > 0, F.get(fields, pos - 1)))
-        if name in INTEGER_COLUMNS:
-            num = F.when(raw.rlike(DECIMAL_NUMBER), raw.try_cast("decimal(38,18)"))
-            whole = F.when(num == F.floor(num), F.floor(num).try_cast("bigint"))
-            reason = (F.when(raw.isNull(), None)
-                      .when(num.isNull(), "not_a_number")
-                      .when(num != F.floor(num), "fraction")
-                      .when(whole.isNull(), "not_a_number"))
-            value = whole
-        elif name in DOUBLE_COLUMNS:
-            value = F.when(raw.rlike(DECIMAL_NUMBER), raw.try_cast("double"))
-            reason = F.when(raw.isNotNull() & value.isNull(), "not_a_number")
-        elif name in TIMESTAMP_COLUMNS:
-            value = _timestamp(raw)
-            reason = F.when(raw.isNotNull() & value.isNull(), "bad_timestamp")
-        else:
-            value = raw
-            reason = F.lit(None).cast("string")
-        out[name] = (pos, value, reason)
-    return out
-
-
 def with_headers(lines: DataFrame) -> DataFrame:
     """Data lines (line_no >= 1) with their file's unquoted header fields attached, the
     unquoted fields of the line, and the service."""
@@ -139,22 +112,60 @@ def with_headers(lines: DataFrame) -> DataFrame:
 def checked_by_header(lines: DataFrame) -> DataFrame:
     """Every data line with its typed values and ``_bad_column`` / ``_bad_reason``
     (NULL for a good line): the first failing check, field count first, then columns
-    in the file's header order."""
+    in the file's header order.
+
+    The work is laid out as successive projections (header positions, then raw field
+    text, then parsed numbers, then values and reasons), each referring to the
+    previous one's columns. Every expression is then evaluated once per line and the
+    generated code of each step stays small enough to be compiled.
+    """
     data = with_headers(lines)
     header, fields = F.col("_header"), F.col("_fields")
-    checks = _typed_checks(header, fields)
-    failures = F.filter(
-        F.array(*[F.struct(pos.alias("pos"), F.lit(name).alias("column_name"),
-                           reason.alias("reason"))
-                  for name, (pos, _, reason) in checks.items()]),
-        lambda x: x["reason"].isNotNull() & (x["pos"] > 0))
-    first = F.array_min(failures)
-    count_bad = F.size(fields) != F.size(header)
-    bad_column = F.when(count_bad, F.lit(None).cast("string")).otherwise(first["column_name"])
-    bad_reason = F.when(count_bad, F.lit("field_count")).otherwise(first["reason"])
-    values = [value.alias(name) for name, (_, value, _) in checks.items()]
-    return data.select("source_file", "line_no", "service", *values,
-                       bad_column.alias("_bad_column"), bad_reason.alias("_bad_reason"))
+    keys = ["source_file", "line_no", "service"]
+    names = TYPED_COLUMNS
+    positions = data.select(*keys, (F.size(fields) != F.size(header)).alias("_count_bad"), "_fields",
+                            *[_header_position(header, n).alias(f"_p_{n}") for n in names])
+    raws = positions.select(
+        *keys, "_count_bad", *[f"_p_{n}" for n in names],
+        *[_empty_to_null(F.when(F.col(f"_p_{n}") > 0, F.get(F.col("_fields"), F.col(f"_p_{n}") - 1)))
+          .alias(f"_r_{n}") for n in names])
+    parsed = []
+    for n in names:
+        raw = F.col(f"_r_{n}")
+        if n in INTEGER_COLUMNS:
+            parsed.append(F.when(raw.rlike(DECIMAL_NUMBER), raw.try_cast("decimal(38,18)")).alias(f"_n_{n}"))
+        elif n in DOUBLE_COLUMNS:
+            parsed.append(F.when(raw.rlike(DECIMAL_NUMBER), raw.try_cast("double")).alias(f"_n_{n}"))
+        elif n in TIMESTAMP_COLUMNS:
+            parsed.append(_timestamp(raw).alias(f"_n_{n}"))
+        else:
+            parsed.append(raw.alias(f"_n_{n}"))
+    numbers = raws.select(*keys, "_count_bad", *[f"_p_{n}" for n in names],
+                          *[f"_r_{n}" for n in names], *parsed)
+    values, reasons = [], []
+    for n in names:
+        raw, num = F.col(f"_r_{n}"), F.col(f"_n_{n}")
+        if n in INTEGER_COLUMNS:
+            whole = num == F.floor(num)
+            values.append(F.when(whole, F.floor(num).try_cast("bigint")).alias(n))
+            reasons.append(F.when(raw.isNull(), None).when(num.isNull(), "not_a_number")
+                           .when(~whole, "fraction").alias(f"_why_{n}"))
+        elif n in DOUBLE_COLUMNS or n in TIMESTAMP_COLUMNS:
+            why = "bad_timestamp" if n in TIMESTAMP_COLUMNS else "not_a_number"
+            values.append(num.alias(n))
+            reasons.append(F.when(raw.isNotNull() & num.isNull(), why).alias(f"_why_{n}"))
+        else:
+            values.append(num.alias(n))
+            reasons.append(F.lit(None).cast("string").alias(f"_why_{n}"))
+    typed = numbers.select(*keys, "_count_bad", *[f"_p_{n}" for n in names], *values, *reasons)
+    typed = typed.withColumn("_whole_bad", F.array_min(F.filter(
+        F.array(*[F.struct(F.col(f"_p_{n}").alias("pos"), F.lit(n).alias("column_name"),
+                           F.col(f"_why_{n}").alias("reason")) for n in names]),
+        lambda x: x["reason"].isNotNull() & (x["pos"] > 0))))
+    count_bad = F.col("_count_bad")
+    bad_column = F.when(count_bad, F.lit(None).cast("string")).otherwise(F.col("_whole_bad.column_name"))
+    bad_reason = F.when(count_bad, F.lit("field_count")).otherwise(F.col("_whole_bad.reason"))
+    return typed.select(*keys, *names, bad_column.alias("_bad_column"), bad_reason.alias("_bad_reason"))
 
 
 def typed_scan(lines: DataFrame) -> DataFrame:
@@ -198,15 +209,16 @@ def _layout_position(service: Column, name: str) -> Column:
 
 
 def _positional(lines: DataFrame, types: dict, number_type: str, strict: bool) -> DataFrame:
-    """Data lines (line_no >= 1) typed by position, with ``_bad`` marking bad lines."""
+    """Data lines (line_no >= 1) typed by position, with ``_bad`` marking bad lines.
+    Laid out as successive projections, like :func:`checked_by_header`."""
     raw = lines.where(F.col("line_no") >= 1).select(
         "source_file", "line_no", service_of(F.col("source_file")).alias("service"),
         split_fields(F.col("line")).alias("_raw"))
     service = F.col("service")
     width = F.when(service == "yellow", F.lit(len(YELLOW_COLUMNS))).otherwise(F.lit(len(GREEN_COLUMNS)))
     n = F.size(F.col("_raw"))
-    bad = [(n != width) if strict else (n < width)]
-    values = []
+    keys = ["source_file", "line_no", "service"]
+    texts = []
     for name in TYPED_COLUMNS:
         pos = _layout_position(service, name)
         field = F.when(pos > 0, F.get(F.col("_raw"), pos - 1))
@@ -214,25 +226,31 @@ def _positional(lines: DataFrame, types: dict, number_type: str, strict: bool) -
             text = F.when(field == '""', F.lit("")).otherwise(_empty_to_null(unquote(field)))
         else:
             text = _empty_to_null(unquote(field))
+        texts.append(text.alias(f"_t_{name}"))
+    width_bad = (n != width) if strict else (n < width)
+    fields = raw.select(*keys, width_bad.alias("_width_bad"), *texts)
+    values, failures = [], [F.col("_width_bad")]
+    for name in TYPED_COLUMNS:
+        text = F.col(f"_t_{name}")
         kind = types.get(name, "timestamp" if name in TIMESTAMP_COLUMNS else "number")
         if kind == "text":
-            value = text
-            failed = F.lit(False)
-        elif kind in ("int", "bigint"):
+            values.append(text.alias(name))
+            continue
+        if kind in ("int", "bigint"):
             value = F.when(text.rlike(PLAIN_INTEGER), text.try_cast(kind))
-            failed = text.isNotNull() & value.isNull()
         elif kind == "timestamp":
             value = _timestamp(text)
-            failed = text.isNotNull() & value.isNull()
         else:
             value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(number_type))
-            failed = text.isNotNull() & value.isNull()
         values.append(value.alias(name))
-        bad.append(F.coalesce(failed, F.lit(False)))
-    is_bad = bad[0]
-    for b in bad[1:]:
+    typed = fields.select(*keys, "_width_bad", *[f"_t_{c}" for c in TYPED_COLUMNS], *values)
+    for name in TYPED_COLUMNS:
+        if types.get(name) != "text":
+            failures.append(F.col(f"_t_{name}").isNotNull() & F.col(name).isNull())
+    is_bad = failures[0]
+    for b in failures[1:]:
         is_bad = is_bad | b
-    return raw.select("source_file", "line_no", "service", *values, is_bad.alias("_bad"))
+    return typed.select(*keys, *TYPED_COLUMNS, is_bad.alias("_bad"))
 
 
 def _accept_whole_files(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
