@@ -8,10 +8,17 @@ Scoring is a sparse matrix product done as a join: the index holds one row per
 (page, term) with the term count and the page's vector norm, each question is exploded
 into (question, term, count), the two are joined on the term, and the partial products
 are summed per (question, page). Only pages sharing at least one term with a question
-are ever scored, and a term held by many pages is a skewed join key that adaptive
-execution splits across tasks. The top k per question is taken in two rounds over
-hash buckets of the page id, so a question that matches every page is ranked by many
-tasks, not one.
+are ever scored.
+
+The index is laid out by page: texts are hash-partitioned by id once, and counting,
+norms and the join to the norms all reuse that partitioning. When the questions' term
+table is small enough (checked by counting it) it is broadcast, so every task joins its
+own pages' terms with all questions and sums the products per (question, page) before
+anything is shuffled: only one row per scored pair leaves a task. Beyond that size the
+questions are joined with a shuffle on the term, where a term held by many pages is a
+skewed key that adaptive execution splits across tasks. The top k per question is taken
+in two rounds over hash buckets of the page id, so a question that matches every page
+is ranked by many tasks, not one.
 """
 
 from __future__ import annotations
@@ -24,20 +31,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from meterline.functions.tokens import tokens
+from meterline.operators.broadcast import broadcast_if_small
 from meterline.operators.topk import top_k_per_group
 from meterline.session import run_folder
 from meterline.sources.tables import read_table
 
 TOP_K = 3
 RANK_SALT_BUCKETS = 64
+# Question-term rows up to this count are broadcast to the tasks holding the index.
+MAX_BROADCAST_QUERY_TERMS = 1_000_000
 
 
 def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, term, tf, norm): one row per text and distinct token, with the token's
     count and the Euclidean norm of the text's count vector. Texts that are NULL or
-    have no token give no rows. The norm is an aggregate per text joined back (one row
-    per text), so a long text is never gathered into one window partition."""
-    exploded = df.select(F.col(id_col), F.explode(tokens(F.col(text_col))).alias("term"))
+    have no token give no rows. Texts are partitioned by id first, so the counts, the
+    norms and their join need no further shuffle and each text's rows stay together."""
+    local = df.select(id_col, text_col).repartition(id_col)
+    exploded = local.select(F.col(id_col), F.explode(tokens(F.col(text_col))).alias("term"))
     tf = exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     norms = tf.groupBy(id_col).agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"))
     return tf.join(norms, id_col)
@@ -54,7 +65,7 @@ def cosine_top_k(queries: DataFrame, query_id: str, index: DataFrame, doc_id: st
                        F.col("norm").alias("_qnorm"))
     d = index.select(F.col(doc_id), F.col("term"), F.col("tf").alias("_dtf"),
                      F.col("norm").alias("_dnorm"))
-    dots = (q.join(d, "term")
+    dots = (d.join(broadcast_if_small(q, MAX_BROADCAST_QUERY_TERMS), "term")
             .groupBy(query_id, doc_id)
             .agg(F.sum(F.col("_qtf") * F.col("_dtf")).alias("_dot"),
                  F.first("_qnorm").alias("_qnorm"), F.first("_dnorm").alias("_dnorm")))
