@@ -23,10 +23,10 @@ def double_text(c: Column) -> Column:
     a = F.abs(c)
     small = _strip_fraction_zeros(c.try_cast("decimal(38,37)").cast("string"))
     large = _strip_fraction_zeros(c.try_cast("decimal(38,9)").cast("string"))
-    plain = (F.when(~s.contains("E"), F.regexp_replace(s, r"\.0$", ""))
-             .when(a < 1, small)
-             .otherwise(F.coalesce(large, s)))
-    return plain
+    trimmed = F.when(s.endswith(".0"), F.left(s, F.length(s) - 2)).otherwise(s)
+    return (F.when(~s.contains("E"), trimmed)
+            .when(a < 1, small)
+            .otherwise(F.coalesce(large, s)))
 
 
 def integer_text(c: Column) -> Column:

@@ -30,9 +30,13 @@ def earliest_file_rows(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     among the rows holding that key.
 
     Equal to loading the files one by one in ``order_col`` order with
-    :func:`insert_only_new`. The minimum per key is a partial (map-side) aggregation, so
-    a key held by a large share of the rows never gathers in one task before the
-    semi join, and the semi join on (key, month) can be split by adaptive skew handling.
+    :func:`insert_only_new`. The minimum per key is a partial (map-side) aggregation
+    whose output is already partitioned by key, so only the rows themselves are
+    shuffled once, by key, for the join; a key held by a large share of the rows is a
+    skewed partition of the row side, which adaptive execution splits. The output stays
+    partitioned by key, so a following merge on the same key needs no new shuffle.
     """
-    first = rows.groupBy(key).agg(F.min(order_col).alias(order_col))
-    return rows.join(first, [key, order_col], "left_semi")
+    first = rows.groupBy(key).agg(F.min(order_col).alias("_first_order"))
+    return (rows.join(first, key)
+            .where(F.col(order_col) == F.col("_first_order"))
+            .drop("_first_order"))

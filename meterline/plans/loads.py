@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from meterline.functions.keys import hex_key_of, row_key_binary, row_key_hex
 from meterline.operators.merge import earliest_file_rows, insert_only_new
+from meterline.operators.parallelism import spread
 from meterline.sources.tables import read_table
 from meterline.sources.trips import (
     LAYOUTS, dropoff_col, file_month, monthly_file_name, pickup_col, read_trips, to_common,
@@ -68,7 +69,7 @@ def _keyed(rows: DataFrame, service: str, key: str) -> DataFrame:
     else:
         key_col = row_key_binary(c("VendorID"), pickup, dropoff, c("PULocationID"),
                                  c("DOLocationID"))
-    return rows.select(key_col.alias("unique_row_id"),
+    return spread(rows).select(key_col.alias("unique_row_id"),
                        without_gz(c("source_file")).alias("filename"),
                        *service_columns(service), "source_file")
 
@@ -208,7 +209,7 @@ def load_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         rows = to_common(read_trips(spark, base_dir, service), service,
                          ["source_file", "VendorID", "pickup_datetime", "dropoff_datetime",
                           "PULocationID", "DOLocationID", "fare_amount", "trip_distance"])
-        per_key = (rows.select("service", "source_file", F.unhex(hex_key_of()).alias("_k"))
+        per_key = (spread(rows).select("service", "source_file", F.unhex(hex_key_of()).alias("_k"))
                    .groupBy("service", "source_file", "_k").agg(F.count(F.lit(1)).alias("_n"))
                    .withColumn("_fm", file_month(F.col("source_file"))))
         frames.append(per_key)
@@ -259,7 +260,8 @@ def load_month_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
     schema = target_schema(rows, service, "binary", with_pickup_date=True)
     create_table_if_absent(spark, target, schema, ("pickup_date",))
     staged = snapshot.withColumn("pickup_date", F.to_date(pickup_col(service)))
-    new = insert_only_new(staged, read_target(spark, target, schema), "unique_row_id")
+    known = pruned_target(spark, staged, read_target(spark, target, schema), service)
+    new = insert_only_new(staged, known, "unique_row_id")
     seen = Observation(f"wh_{service}_{year}_{month}")
     (new.observe(seen, F.count(F.lit(1)).alias("inserted"))
      .hint("rebalance", "pickup_date")
@@ -267,6 +269,23 @@ def load_month_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
     return {"file": monthly_file_name(service, year, month), "rows_inserted": seen.get["inserted"]}
 
 
+def pruned_target(spark: SparkSession, batch: DataFrame, target: DataFrame, service: str) -> DataFrame:
+    """The part of a day-partitioned target that can hold a batch row's five-field key.
+
+    When every batch row has a pickup and a dropoff, a row with the same key has the
+    same pickup text (the key text has fixed-width timestamps; only a missing timestamp
+    lets the concatenation shift), so only the target partitions of the batch's pickup
+    days can match and the rest are pruned from the scan. The batch's distinct pickup
+    days (bounded by the calendar, not by the rows) are the only values brought to the
+    driver. With a missing timestamp in the batch the whole target is used.
+    """
+    pickup, dropoff = F.col(pickup_col(service)), F.col(dropoff_col(service))
+    if batch.where(pickup.isNull() | dropoff.isNull()).limit(1).count() > 0:
+        return target
+    days = [r.pickup_date for r in batch.select("pickup_date").distinct().collect()]
+    return target.where(F.col("pickup_date").isin(days))
+
+
 def trips_by_pickup_day(spark: SparkSession, base_dir: str, warehouse: str | None = None,
                         service: str = "yellow") -> DataFrame:
     """Rewrite a trip table partitioned by ``pickup_date`` (the calendar date of the

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.money import cents
+from meterline.operators.parallelism import spread
 from meterline.session import run_folder
 from meterline.sources.tables import read_table
 
@@ -40,7 +41,7 @@ def parsed_feeds(feeds: DataFrame) -> DataFrame:
     """Feeds with the parsed body ``_doc`` (NULL when not valid JSON) and the products
     array ``_products`` (NULL when there is no products array at the top level)."""
     doc = F.try_parse_json(F.col("body"))
-    return (feeds.withColumn("_doc", doc)
+    return (spread(feeds).withColumn("_doc", doc)
             .withColumn("_products", F.try_variant_get(F.col("_doc"), "$.products", "array<variant>")))
 
 

@@ -19,6 +19,7 @@ from meterline.functions.keys import binary_key_of, hex_key_of
 from meterline.functions.money import cents, exact, exact_sum, money_sum
 from meterline.operators.broadcast import broadcast_if_small
 from meterline.operators.merge import earliest_file_rows
+from meterline.operators.parallelism import spread
 from meterline.operators.topk import first_per_group, top_k_per_group
 from meterline.plans.oracle_views import TRIPS_CTE, ZONES_CTE, money
 from meterline.sources.tables import read_table
@@ -183,7 +184,7 @@ def _warehouse_loaded(spark: SparkSession, base_dir: str, service: str,
         p = F.col("pickup_datetime")
         trips = trips.where(((p >= lo) & (p < hi)) | p.isNull()
                             | F.col("dropoff_datetime").isNull())
-    keyed = trips.select("pickup_datetime", binary_key_of().alias("unique_row_id"),
+    keyed = spread(trips).select("pickup_datetime", binary_key_of().alias("unique_row_id"),
                          file_month(F.col("source_file")).alias("_file_month"))
     return earliest_file_rows(keyed, "unique_row_id", "_file_month")
 
@@ -767,7 +768,7 @@ def approx_distinct_trips_per_day(spark: SparkSession, base_dir: str,
     trips = all_trips(spark, base_dir, ["VendorID", "pickup_datetime", "dropoff_datetime",
                                         "PULocationID", "DOLocationID", "fare_amount",
                                         "trip_distance"])
-    return (trips.where(F.col("pickup_datetime").isNotNull())
+    return (spread(trips).where(F.col("pickup_datetime").isNotNull())
             .groupBy("service", pickup_date().alias("pickup_date"))
             .agg(F.approx_count_distinct(hex_key_of(), relative_error).alias("distinct_trips")))
 
@@ -817,7 +818,7 @@ def row_key_hex(spark: SparkSession, base_dir: str) -> DataFrame:
     trips = all_trips(spark, base_dir, ["source_file", "VendorID", "pickup_datetime",
                                         "dropoff_datetime", "PULocationID", "DOLocationID",
                                         "fare_amount", "trip_distance"])
-    return trips.withColumn("unique_row_id", hex_key_of())
+    return spread(trips).withColumn("unique_row_id", hex_key_of())
 
 
 def _hex_key_sql(prefix: str) -> str:
@@ -845,7 +846,7 @@ def row_key_binary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every trip row with its five-field 16-byte fingerprint."""
     trips = all_trips(spark, base_dir, ["source_file", "VendorID", "pickup_datetime",
                                         "dropoff_datetime", "PULocationID", "DOLocationID"])
-    return trips.withColumn("unique_row_id", binary_key_of())
+    return spread(trips).withColumn("unique_row_id", binary_key_of())
 
 
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -858,7 +859,7 @@ def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     trips = all_trips(spark, base_dir, ["source_file", "VendorID", "pickup_datetime",
                                         "dropoff_datetime", "PULocationID", "DOLocationID",
                                         "fare_amount", "trip_distance"])
-    per_key = (trips.select("service", "source_file", F.unhex(hex_key_of()).alias("_k"))
+    per_key = (spread(trips).select("service", "source_file", F.unhex(hex_key_of()).alias("_k"))
                .groupBy("service", "source_file", "_k").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_fm", file_month(F.col("source_file"))))
     first = F.min("_fm").over(Window.partitionBy("service", "_k"))

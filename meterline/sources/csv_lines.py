@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.operators.broadcast import broadcast_if_small
+from meterline.operators.parallelism import spread
 from meterline.sources.trips import GREEN_COLUMNS, YELLOW_COLUMNS, file_name
 
 # A comma outside double quotes has an even number of quotes before it. Java patterns
@@ -100,7 +101,7 @@ def _header_position(header: Column, name: str) -> Column:
 def with_headers(lines: DataFrame) -> DataFrame:
     """Data lines (line_no >= 1) with their file's unquoted header fields attached, the
     unquoted fields of the line, and the service."""
-    parsed = lines.select("source_file", "line_no", "line",
+    parsed = spread(lines).select("source_file", "line_no", "line",
                           F.transform(split_fields(F.col("line")), unquote).alias("_fields"))
     headers = (parsed.where(F.col("line_no") == 0)
                .select("source_file", F.col("_fields").alias("_header")))
@@ -211,7 +212,7 @@ def _layout_position(service: Column, name: str) -> Column:
 def _positional(lines: DataFrame, types: dict, number_type: str, strict: bool) -> DataFrame:
     """Data lines (line_no >= 1) typed by position, with ``_bad`` marking bad lines.
     Laid out as successive projections, like :func:`checked_by_header`."""
-    raw = lines.where(F.col("line_no") >= 1).select(
+    raw = spread(lines.where(F.col("line_no") >= 1)).select(
         "source_file", "line_no", service_of(F.col("source_file")).alias("service"),
         split_fields(F.col("line")).alias("_raw"))
     service = F.col("service")
