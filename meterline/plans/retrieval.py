@@ -163,6 +163,55 @@ def benchmark_retrieval(spark: SparkSession, base_dir: str, k: int = TOP_K) -> D
     return cosine_top_k(questions, "item_id", index, "doc_id", k)
 
 
+# ---------------------------------------------------------------- answers
+
+
+def extractive_answers(assembled: DataFrame, pages: DataFrame) -> DataFrame:
+    """(prompt_id, answer): for each prompt, the sentence of its retrieved pages that
+    shares the most distinct tokens with the question (ties to the better-ranked page,
+    then the earlier sentence); NULL when nothing was retrieved. Sentences end at '.',
+    '!', '?' or a line break. Each prompt has at most k pages, so its candidate
+    sentences are bounded by k page lengths."""
+    ctx = assembled.select("prompt_id", "question",
+                           F.posexplode("context_doc_ids").alias("_pos", "doc_id"))
+    sentences = (ctx.join(pages.select("doc_id", "body"), "doc_id")
+                 .select("prompt_id", "question", "_pos",
+                         F.posexplode(F.split(F.col("body"), r"(?<=[.!?])\s+|\n+")).alias("_sno", "sentence"))
+                 .where(F.length(F.trim("sentence")) > 0))
+    overlap = F.size(F.array_intersect(F.array_distinct(tokens(F.col("sentence"))),
+                                       F.array_distinct(tokens(F.col("question")))))
+    scored = sentences.withColumn("_overlap", overlap)
+    best = top_k_per_group(scored, ["prompt_id"],
+                           [F.desc("_overlap"), F.asc("_pos"), F.asc("_sno")], 1)
+    return best.select("prompt_id", F.trim("sentence").alias("answer"))
+
+
+def model_answers(assembled: DataFrame, model: Callable) -> DataFrame:
+    """(prompt_id, answer) from a caller's chat model: ``model`` takes a pandas Series
+    of assembled prompts and returns their answers. It runs in Arrow batches on the
+    executors through a pandas UDF."""
+    @pandas_udf("string")
+    def answer(prompts: pd.Series) -> pd.Series:
+        return pd.Series(list(model(prompts)), dtype="object")
+
+    return assembled.select("prompt_id", answer(F.col("prompt")).alias("answer"))
+
+
+def answer_with_retrieval(spark: SparkSession, base_dir: str, model: Callable | None = None,
+                          k: int = TOP_K) -> DataFrame:
+    """Answer every chat prompt from its system message and retrieved guide pages:
+    prompt_id, context_doc_ids, prompt (the model input) and answer. With a caller's
+    model the answer is the model's reply to the assembled prompt; without one it is
+    the retrieved sentence that best covers the question's words."""
+    assembled = prompt_assemble(spark, base_dir, k)
+    if model is None:
+        answers = extractive_answers(assembled, _pages(spark, base_dir))
+    else:
+        answers = model_answers(assembled, model)
+    return (assembled.join(answers, "prompt_id", "left")
+            .select("prompt_id", "context_doc_ids", "prompt", "answer"))
+
+
 # ---------------------------------------------------------------- dense embeddings
 
 HASHED_DIM = 256

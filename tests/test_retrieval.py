@@ -125,3 +125,24 @@ def test_salted_top_k_equals_plain_top_k(spark):
     plain = top_k_per_group(df, ["g"], order, 5).collect()
     salted = top_k_per_group(df, ["g"], order, 5, salt_col="x", salt_buckets=16).collect()
     assert sorted(plain) == sorted(salted)
+
+
+def test_answers_extract_the_best_sentence(spark, workdir):
+    base = f"{workdir}/tables"
+    _write(spark, base)
+    rows = {r.prompt_id: r for r in retrieval.answer_with_retrieval(spark, base).collect()}
+    assert rows[12].answer is None and rows[12].context_doc_ids == []
+    assert rows[11].answer == "Zürich flows über alles; schedule the flow"
+    assert rows[10].answer == "How to run a BACKFILL: trigger, schedule; backfill!"
+
+
+def test_answers_from_a_caller_model(spark, workdir):
+    base = f"{workdir}/tables"
+    _write(spark, base)
+
+    def echo_length(prompts):
+        return [str(len(p)) for p in prompts]
+
+    rows = {r.prompt_id: r for r in retrieval.answer_with_retrieval(spark, base, model=echo_length).collect()}
+    assert rows[12].answer == "3"
+    assert rows[11].answer == str(len(rows[11].prompt))
