@@ -1,5 +1,5 @@
 """Jobs over the raw lines of the monthly CSV extracts: typed reads under the three
-reading contracts, the bad-line report, previews, landing plain copies and the yellow
+reading rules, the bad-line report, previews, landing plain copies and the yellow
 CSV ingest."""
 
 from __future__ import annotations

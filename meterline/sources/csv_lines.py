@@ -2,7 +2,7 @@
 
 The input is one row per line of each extract: ``source_file``, ``line_no`` (0-based)
 and ``line``. Fields split on commas outside double quotes, and one pair of enclosing
-quotes is removed from a field. Three reading contracts exist:
+quotes is removed from a field. Three reading rules exist:
 
 - by header (``typed_scan``): line 0 names the columns, fields are matched by name,
   an integer column accepts ``1.0`` but not ``1.5``; bad lines are set aside;
@@ -265,11 +265,11 @@ def _accept_whole_files(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def strict_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected files) under the strict positional contract."""
+    """(accepted rows, rejected files) under the strict positional rules."""
     return _accept_whole_files(_positional(lines, STRICT_TYPES, "double", strict=True))
 
 
 def external_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected files) under the positional contract that ignores
+    """(accepted rows, rejected files) under the positional rules that ignore
     extra trailing values; amounts are decimal(38,9)."""
     return _accept_whole_files(_positional(lines, EXTERNAL_TYPES, "decimal(38,9)", strict=False))
