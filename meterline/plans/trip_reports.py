@@ -44,6 +44,12 @@ def _month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
+def wall_clock(t: dt.datetime) -> F.Column:
+    """A timestamp_ntz literal for a wall-clock time. Built from text, so neither the
+    Python process zone nor the session zone shifts it."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def _green(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     return to_common(read_trips(spark, base_dir, "green"), "green", columns)
 
@@ -69,8 +75,8 @@ def short_trip_count(spark: SparkSession, base_dir: str, start: str | None = Non
     if end:
         e = dt.datetime.fromisoformat(end)
     trips = _green(spark, base_dir, ["pickup_datetime", "trip_distance"])
-    return (trips.where((F.col("pickup_datetime") >= F.lit(s).cast("timestamp_ntz"))
-                        & (F.col("pickup_datetime") < F.lit(e).cast("timestamp_ntz"))
+    return (trips.where((F.col("pickup_datetime") >= wall_clock(s))
+                        & (F.col("pickup_datetime") < wall_clock(e))
                         & (F.col("trip_distance") <= max_distance))
             .agg(F.count(F.lit(1)).alias("trip_count")))
 
@@ -113,8 +119,8 @@ def top_pickup_zone(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY)
     """
     d = dt.datetime.fromisoformat(day)
     trips = _green(spark, base_dir, ["pickup_datetime", "PULocationID", "total_amount"])
-    trips = trips.where((F.col("pickup_datetime") >= F.lit(d).cast("timestamp_ntz"))
-                        & (F.col("pickup_datetime") < F.lit(d + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    trips = trips.where((F.col("pickup_datetime") >= wall_clock(d))
+                        & (F.col("pickup_datetime") < wall_clock(d + dt.timedelta(days=1))))
     by_zone = (attach_zones(trips, read_zones(spark, base_dir))
                .groupBy("pickup_zone").agg(exact_sum(F.col("total_amount")).alias("_sum")))
     return (by_zone.orderBy(F.desc_nulls_first("_sum"), F.asc_nulls_first("pickup_zone")).limit(1)
@@ -139,8 +145,8 @@ def top_tip_dropoff_zone(spark: SparkSession, base_dir: str,
     ('YYYY-MM'), the dropoff zone name with the largest single tip."""
     s, e = _month_bounds(month)
     trips = _green(spark, base_dir, ["pickup_datetime", "PULocationID", "DOLocationID", "tip_amount"])
-    trips = trips.where((F.col("pickup_datetime") >= F.lit(s).cast("timestamp_ntz"))
-                        & (F.col("pickup_datetime") < F.lit(e).cast("timestamp_ntz")))
+    trips = trips.where((F.col("pickup_datetime") >= wall_clock(s))
+                        & (F.col("pickup_datetime") < wall_clock(e)))
     joined = attach_zones(trips, read_zones(spark, base_dir), pickup=True, dropoff=True)
     by_zone = (joined.where(F.col("pickup_zone") == pickup_zone)
                .groupBy("dropoff_zone").agg(F.max("tip_amount").alias("max_tip")))
@@ -179,8 +185,8 @@ def _warehouse_loaded(spark: SparkSession, base_dir: str, service: str,
                       ["source_file", "VendorID", "pickup_datetime", "dropoff_datetime",
                        "PULocationID", "DOLocationID"])
     if year is not None:
-        lo = F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-        hi = F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
+        lo = wall_clock(dt.datetime(year, 1, 1))
+        hi = wall_clock(dt.datetime(year + 1, 1, 1))
         p = F.col("pickup_datetime")
         trips = trips.where(((p >= lo) & (p < hi)) | p.isNull()
                             | F.col("dropoff_datetime").isNull())
@@ -191,8 +197,8 @@ def _warehouse_loaded(spark: SparkSession, base_dir: str, service: str,
 
 def _year_count(spark: SparkSession, base_dir: str, service: str, year: int) -> DataFrame:
     loaded = _warehouse_loaded(spark, base_dir, service, year)
-    lo = F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
+    lo = wall_clock(dt.datetime(year, 1, 1))
+    hi = wall_clock(dt.datetime(year + 1, 1, 1))
     return loaded.where((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
 
 
