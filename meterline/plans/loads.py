@@ -175,9 +175,11 @@ def backfill_months(spark: SparkSession, base_dir: str, warehouse: str | None =
     """Load the months ``first``..``last`` ('YYYY-MM', inclusive; default every month)
     in one pass, with the result of loading them one by one in month order.
 
-    For each key the rows of the earliest file in the range that holds it are kept
-    (a per-key minimum, then a semi join), and of those only keys the target lacks are
-    appended, so rerunning a range adds nothing. Returns the target table.
+    The range's rows are fingerprinted once into a staging table
+    ``<warehouse>/<service>_backfill_staging`` (which also cuts the lineage of the
+    merge). For each key the rows of the earliest file in the range that holds it are
+    kept (a per-key minimum joined back on the key), and of those only keys the target
+    lacks are appended, so rerunning a range adds nothing. Returns the target table.
     """
     warehouse = warehouse or run_folder(spark, "backfill")
     trips = read_trips(spark, base_dir, service)
@@ -190,7 +192,10 @@ def backfill_months(spark: SparkSession, base_dir: str, warehouse: str | None =
     schema = target_schema(trips, service, "hex")
     create_table_if_absent(spark, target, schema)
     keyed = keyed_rows(trips, service, "hex").withColumn("_fm", file_month(F.col("source_file")))
-    first_rows = earliest_file_rows(keyed, "unique_row_id", "_fm").drop("_fm", "source_file")
+    staging = f"{warehouse}/{service}_backfill_staging"
+    keyed.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(keyed.schema).parquet(staging)
+    first_rows = earliest_file_rows(staged, "unique_row_id", "_fm").drop("_fm", "source_file")
     new = insert_only_new(first_rows, read_target(spark, target, schema), "unique_row_id")
     new.write.mode("append").parquet(target)
     return read_target(spark, target, schema)
@@ -371,7 +376,10 @@ def backfill_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
     schema = target_schema(trips, service, "binary", with_pickup_date=True)
     create_table_if_absent(spark, target, schema, ("pickup_date",))
     keyed = keyed_rows(trips, service, "binary").withColumn("_fm", file_month(F.col("source_file")))
-    first_rows = (earliest_file_rows(keyed, "unique_row_id", "_fm").drop("_fm", "source_file")
+    staging = f"{warehouse}/{service}_backfill_wh_staging"
+    keyed.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(keyed.schema).parquet(staging)
+    first_rows = (earliest_file_rows(staged, "unique_row_id", "_fm").drop("_fm", "source_file")
                   .withColumn("pickup_date", F.to_date(pickup_col(service))))
     new = insert_only_new(first_rows, read_target(spark, target, schema), "unique_row_id")
     (new.hint("rebalance", "pickup_date").write.mode("append")
