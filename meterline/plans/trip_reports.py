@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from meterline.functions.keys import binary_key_of, hex_key_of
 from meterline.functions.money import cents, exact, exact_sum, money_sum
 from meterline.operators.broadcast import broadcast_if_small
-from meterline.operators.merge import earliest_file_rows
 from meterline.operators.parallelism import spread
 from meterline.operators.topk import first_per_group, top_k_per_group
 from meterline.plans.oracle_views import TRIPS_CTE, ZONES_CTE, money
@@ -171,10 +170,16 @@ LIMIT 1
 # ---------------------------------------------------------------- loaded-table counts
 
 
-def _warehouse_loaded(spark: SparkSession, base_dir: str, service: str,
-                      year: int | None = None) -> DataFrame:
-    """Rows that the warehouse load keeps: for each five-field key, all rows of the
-    earliest monthly file holding it.
+def _loaded_counts(spark: SparkSession, base_dir: str, service: str,
+                   year: int | None = None) -> DataFrame:
+    """Row counts of the warehouse-loaded table of one service, which keeps for each
+    five-field key all rows of the earliest monthly file holding it.
+
+    Rows are counted per (key, file month, pickup year) first: a partial aggregation, so
+    a key repeated in a large share of the rows collapses to a few rows on every task
+    before the shuffle. The earliest month per key is then a window over those few
+    rows per key, and the counts of the earliest month are kept. No join and no second
+    pass over the trips is needed.
 
     With ``year`` the input is first narrowed to rows that can share a key with a row
     picked up in that year: rows picked up in the year, plus rows with a NULL pickup or
@@ -190,39 +195,37 @@ def _warehouse_loaded(spark: SparkSession, base_dir: str, service: str,
         p = F.col("pickup_datetime")
         trips = trips.where(((p >= lo) & (p < hi)) | p.isNull()
                             | F.col("dropoff_datetime").isNull())
-    keyed = spread(trips).select("pickup_datetime", binary_key_of().alias("unique_row_id"),
-                         file_month(F.col("source_file")).alias("_file_month"))
-    return earliest_file_rows(keyed, "unique_row_id", "_file_month")
-
-
-def _year_count(spark: SparkSession, base_dir: str, service: str, year: int) -> DataFrame:
-    loaded = _warehouse_loaded(spark, base_dir, service, year)
-    lo = wall_clock(dt.datetime(year, 1, 1))
-    hi = wall_clock(dt.datetime(year + 1, 1, 1))
-    return loaded.where((F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi))
+    keyed = spread(trips).select(binary_key_of().alias("_k"),
+                                 file_month(F.col("source_file")).alias("_fm"),
+                                 F.year("pickup_datetime").alias("year"))
+    counts = keyed.groupBy("_k", "_fm", "year").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min("_fm").over(Window.partitionBy("_k"))
+    return (counts.withColumn("_first", first).where(F.col("_fm") == F.col("_first"))
+            .select("year", "rows"))
 
 
 def green_year_count(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Fingerprinted green rows of the warehouse-loaded table picked up in ``year``
     (the key is never NULL, so this is the loaded row count)."""
-    return _year_count(spark, base_dir, "green", year).agg(
-        F.count("unique_row_id").alias("key_count"))
+    loaded = _loaded_counts(spark, base_dir, "green", year)
+    return (loaded.where(F.col("year") == year)
+            .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("key_count")))
 
 
 def yellow_year_count(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Rows of the warehouse-loaded yellow table picked up in ``year``."""
-    return _year_count(spark, base_dir, "yellow", year).agg(
-        F.count(F.lit(1)).alias("count_of_rows"))
+    loaded = _loaded_counts(spark, base_dir, "yellow", year)
+    return (loaded.where(F.col("year") == year)
+            .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("count_of_rows")))
 
 
 def yearly_counts_loaded(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded rows per service and pickup year, for every year at once."""
     frames = []
     for service in ("yellow", "green"):
-        loaded = _warehouse_loaded(spark, base_dir, service)
-        frames.append(loaded.where(F.col("pickup_datetime").isNotNull())
-                      .groupBy(F.year("pickup_datetime").alias("year"))
-                      .agg(F.count(F.lit(1)).alias("rows"))
+        loaded = _loaded_counts(spark, base_dir, service)
+        frames.append(loaded.where(F.col("year").isNotNull())
+                      .groupBy("year").agg(F.sum("rows").cast("bigint").alias("rows"))
                       .select(F.lit(service).alias("service"), "year", "rows"))
     return frames[0].unionByName(frames[1])
 
