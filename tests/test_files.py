@@ -71,3 +71,31 @@ def test_json_and_text_documents(spark, workdir):
     assert feed.source_url.endswith("feed.json") and '"Acme"' in feed.body
     (page,) = read_text_documents(spark, f"{workdir}/page.md").collect()
     assert page.body == "# Notes\n\nBackfill runs.\n"
+
+
+def test_raw_landing_one_file_per_extract_and_replacement(spark, workdir):
+    from meterline.plans import csv_reports
+    from tests.helpers import write_table
+
+    schema = "source_file string, line_no bigint, line string"
+    base, landing = f"{workdir}/tables", f"{workdir}/landing"
+    a, b = "landing/0000/yellow_tripdata_2024-01.csv.gz", "landing/0000/green_tripdata_2024-01.csv.gz"
+    rows = [(a, i, f"a{i}") for i in range(50)] + [(b, i, f"b{i}") for i in range(30)]
+    write_table(spark, base, "trip_csv_lines", rows, schema)
+    csv_reports.raw_landing(spark, base, landing)
+    write_table(spark, base, "trip_csv_lines", [(a, i, f"A{i}") for i in range(5)], schema)
+    got = csv_reports.raw_landing(spark, base, landing)
+    assert got.count() == 5
+    import glob
+    import os
+    folders = sorted(glob.glob(f"{landing}/landed_file=*"))
+    assert len(folders) == 2
+    for folder in folders:
+        parts = [p for p in glob.glob(f"{folder}/part-*") if not p.endswith(".crc")]
+        assert len(parts) == 1
+        with open(parts[0]) as fh:
+            lines = fh.read().splitlines()
+        if "yellow" in os.path.basename(folder):
+            assert lines == [f"A{i}" for i in range(5)]
+        else:
+            assert lines == [f"b{i}" for i in range(30)]
