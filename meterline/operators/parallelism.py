@@ -10,7 +10,7 @@ def spread(df: DataFrame) -> DataFrame:
     splits than that (a table stored as one large Parquet row group is read by one
     task). Used before per-row hashing, parsing and JSON work. Inputs that already have
     enough splits, as any large table does, are returned unchanged, without a shuffle.
-    Only the physical plan is inspected; no job runs."""
+    For a plain scan only the physical plan is inspected; no job runs."""
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
