@@ -58,9 +58,10 @@ def service_columns(service: str) -> list[str]:
     return list(LAYOUTS[service])
 
 
-def _keyed(rows: DataFrame, service: str, key: str) -> DataFrame:
-    """Rows of one service in their own layout, prefixed with ``unique_row_id`` and
-    ``filename`` (the source file without '.gz')."""
+def keyed_rows(rows: DataFrame, service: str, key: str = "hex") -> DataFrame:
+    """Rows of one service in their own layout, prefixed with ``unique_row_id`` (the
+    seven-field hex key, or with ``key='binary'`` the five-field 16-byte key) and
+    ``filename`` (the source file without '.gz'), with ``source_file`` kept last."""
     c = F.col
     pickup, dropoff = c(pickup_col(service)), c(dropoff_col(service))
     if key == "hex":
@@ -69,16 +70,11 @@ def _keyed(rows: DataFrame, service: str, key: str) -> DataFrame:
     else:
         key_col = row_key_binary(c("VendorID"), pickup, dropoff, c("PULocationID"),
                                  c("DOLocationID"))
-    return spread(rows).select(key_col.alias("unique_row_id"),
+    return rows.select(key_col.alias("unique_row_id"),
                        without_gz(c("source_file")).alias("filename"),
                        *service_columns(service), "source_file")
 
 
-def keyed_rows(rows: DataFrame, service: str, key: str = "hex") -> DataFrame:
-    """``unique_row_id``, ``filename`` and the service's columns, plus ``source_file``."""
-    return _keyed(rows, service, key)
-
-
 def target_schema(rows: DataFrame, service: str, key: str = "hex",
                   with_pickup_date: bool = False) -> T.StructType:
     out = keyed_rows(rows, service, key).drop("source_file")
@@ -136,7 +132,7 @@ def load_month_relational(spark: SparkSession, base_dir: str, warehouse: str,
     staging = f"{warehouse}/{service}_tripdata_staging"
     schema = target_schema(rows, service, "hex")
     create_table_if_absent(spark, target, schema)
-    keyed_rows(rows, service, "hex").drop("source_file").write.mode("overwrite").parquet(staging)
+    keyed_rows(spread(rows), service, "hex").drop("source_file").write.mode("overwrite").parquet(staging)
     staged = read_target(spark, staging, schema)
     new = insert_only_new(staged, read_target(spark, target, schema), "unique_row_id")
     seen = Observation(f"{service}_{year}_{month}")
@@ -191,7 +187,7 @@ def backfill_months(spark: SparkSession, base_dir: str, warehouse: str | None =
     target = f"{warehouse}/{service}_tripdata"
     schema = target_schema(trips, service, "hex")
     create_table_if_absent(spark, target, schema)
-    keyed = keyed_rows(trips, service, "hex").withColumn("_fm", file_month(F.col("source_file")))
+    keyed = keyed_rows(spread(trips), service, "hex").withColumn("_fm", file_month(F.col("source_file")))
     staging = f"{warehouse}/{service}_backfill_staging"
     keyed.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(keyed.schema).parquet(staging)
@@ -238,7 +234,7 @@ def monthly_snapshot(spark: SparkSession, base_dir: str, warehouse: str | None =
     warehouse = warehouse or run_folder(spark, "snapshot")
     rows = month_rows(spark, base_dir, service, year, month)
     path = f"{warehouse}/{service}_tripdata_{year:04d}_{month:02d}"
-    keyed_rows(rows, service, "binary").drop("source_file").write.mode("overwrite").parquet(path)
+    keyed_rows(spread(rows), service, "binary").drop("source_file").write.mode("overwrite").parquet(path)
     return read_target(spark, path, target_schema(rows, service, "binary"))
 
 
@@ -375,7 +371,7 @@ def backfill_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
     target = f"{warehouse}/{service}_tripdata_wh"
     schema = target_schema(trips, service, "binary", with_pickup_date=True)
     create_table_if_absent(spark, target, schema, ("pickup_date",))
-    keyed = keyed_rows(trips, service, "binary").withColumn("_fm", file_month(F.col("source_file")))
+    keyed = keyed_rows(spread(trips), service, "binary").withColumn("_fm", file_month(F.col("source_file")))
     staging = f"{warehouse}/{service}_backfill_wh_staging"
     keyed.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(keyed.schema).parquet(staging)
