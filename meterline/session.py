@@ -38,13 +38,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this is storage that every executor and the driver can reach, so the
-    jobs write their tables and streaming checkpoints there. Only when the session has
-    no checkpoint folder at all (a bare local session) is one created.
+    jobs write their tables and streaming checkpoints there. A cluster session without
+    it is an error; only a local-mode session without one gets a fresh folder on the
+    local disk.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured is None and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="meterline-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
