@@ -14,6 +14,8 @@ target at a time is assumed, as with any plain file table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,9 +136,13 @@ def load_month_relational(spark: SparkSession, base_dir: str, warehouse: str,
     create_table_if_absent(spark, target, schema)
     keyed_rows(spread(rows), service, "hex").drop("source_file").write.mode("overwrite").parquet(staging)
     staged = read_target(spark, staging, schema)
-    new = insert_only_new(staged, read_target(spark, target, schema), "unique_row_id")
+    known = pruned_target(spark, staged, read_target(spark, target, schema), service,
+                          by_partition=False)
+    new = insert_only_new(staged, known, "unique_row_id")
     seen = Observation(f"{service}_{year}_{month}")
-    new.observe(seen, F.count(F.lit(1)).alias("inserted")).write.mode("append").parquet(target)
+    (new.observe(seen, F.count(F.lit(1)).alias("inserted"))
+     .sortWithinPartitions(pickup_col(service))
+     .write.mode("append").parquet(target))
     return {"file": monthly_file_name(service, year, month),
             "rows_read": staged.count(), "rows_inserted": seen.get["inserted"]}
 
@@ -193,7 +199,7 @@ def backfill_months(spark: SparkSession, base_dir: str, warehouse: str | None =
     staged = spark.read.schema(keyed.schema).parquet(staging)
     first_rows = earliest_file_rows(staged, "unique_row_id", "_fm").drop("_fm", "source_file")
     new = insert_only_new(first_rows, read_target(spark, target, schema), "unique_row_id")
-    new.write.mode("append").parquet(target)
+    new.sortWithinPartitions(pickup_col(service)).write.mode("append").parquet(target)
     return read_target(spark, target, schema)
 
 
@@ -270,21 +276,50 @@ def load_month_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
     return {"file": monthly_file_name(service, year, month), "rows_inserted": seen.get["inserted"]}
 
 
-def pruned_target(spark: SparkSession, batch: DataFrame, target: DataFrame, service: str) -> DataFrame:
-    """The part of a day-partitioned target that can hold a batch row's five-field key.
+def day_runs(days: list) -> list[tuple]:
+    """Sorted dates collapsed into half-open runs [first, last + 1 day) of consecutive
+    days."""
+    runs = []
+    for d in sorted(days):
+        if runs and runs[-1][1] == d:
+            runs[-1] = (runs[-1][0], d + dt.timedelta(days=1))
+        else:
+            runs.append((d, d + dt.timedelta(days=1)))
+    return runs
+
+
+def _wall(d) -> F.Column:
+    return F.lit(d.strftime("%Y-%m-%d 00:00:00")).cast("timestamp_ntz")
+
+
+def pruned_target(spark: SparkSession, batch: DataFrame, target: DataFrame, service: str,
+                  by_partition: bool = True) -> DataFrame:
+    """The part of a target that can hold a batch row's fingerprint.
 
     When every batch row has a pickup and a dropoff, a row with the same key has the
     same pickup text (the key text has fixed-width timestamps; only a missing timestamp
-    lets the concatenation shift), so only the target partitions of the batch's pickup
-    days can match and the rest are pruned from the scan. The batch's distinct pickup
-    days (bounded by the calendar, not by the rows) are the only values brought to the
-    driver. With a missing timestamp in the batch the whole target is used.
+    lets the concatenation shift), so only target rows picked up on the batch's pickup
+    days can match. With ``by_partition`` the target is partitioned by ``pickup_date``
+    and the other partitions are pruned; otherwise the days become pickup-time ranges
+    pushed to the Parquet scan, where row groups outside them are skipped (the loads
+    write each append sorted by pickup, so row groups cover narrow time ranges). The
+    batch's distinct pickup days (bounded by the calendar, not by the rows) are the only
+    values brought to the driver. With a missing timestamp in the batch the whole
+    target is used.
     """
     pickup, dropoff = F.col(pickup_col(service)), F.col(dropoff_col(service))
     if batch.where(pickup.isNull() | dropoff.isNull()).limit(1).count() > 0:
         return target
-    days = [r.pickup_date for r in batch.select("pickup_date").distinct().collect()]
-    return target.where(F.col("pickup_date").isin(days))
+    days = [r.d for r in batch.select(F.to_date(pickup).alias("d")).distinct().collect()]
+    if by_partition:
+        return target.where(F.col("pickup_date").isin(days))
+    if not days:
+        return target.where(F.lit(False))
+    cond = None
+    for lo, hi in day_runs(days):
+        term = (pickup >= _wall(lo)) & (pickup < _wall(hi))
+        cond = term if cond is None else cond | term
+    return target.where(cond)
 
 
 def trips_by_pickup_day(spark: SparkSession, base_dir: str, warehouse: str | None = None,

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from meterline.functions.keys import row_key_hex
 from meterline.operators.merge import earliest_file_rows, insert_only_new
-from meterline.plans.loads import create_table_if_absent, read_target, service_columns
+from meterline.plans.loads import (
+    create_table_if_absent, pruned_target, read_target, service_columns,
+)
 from meterline.sources import csv_lines
 from meterline.sources.trips import dropoff_col, file_month, pickup_col, without_gz
 
@@ -55,11 +57,13 @@ def incremental_file_load(spark: SparkSession, landing: str, target: str, checkp
     create_table_if_absent(spark, target, probe.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         keyed = _keyed_batch(batch, service)
         first = earliest_file_rows(keyed, "unique_row_id", "_fm").drop("_fm")
-        new = insert_only_new(first, read_target(batch.sparkSession, target, probe.schema),
-                              "unique_row_id")
-        new.write.mode("append").parquet(target)
+        known = pruned_target(session, batch, read_target(session, target, probe.schema),
+                              service, by_partition=False)
+        new = insert_only_new(first, known, "unique_row_id")
+        new.sortWithinPartitions(pickup_col(service)).write.mode("append").parquet(target)
 
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint)

@@ -99,3 +99,21 @@ def test_consecutive_index_has_no_gaps(spark):
     df = spark.range(0, 1000, 1, 7).select((F.col("id") * 3).alias("x"))
     idx = sorted(r["index"] for r in loads.with_consecutive_index(df).collect())
     assert idx == list(range(1000))
+
+
+def test_pruned_target_matches_full_scan(spark, workdir):
+    base = f"{workdir}/tables"
+    months = [trip((2024, 1), d, fare=10.0 + d) for d in range(1, 29)]
+    late = [trip((2024, 2), 5, fare=15.0), trip((2024, 2), 27, fare=1.0), trip((2024, 2), 28, fare=38.0)]
+    write_yellow(spark, base, months + late)
+    wh = f"{workdir}/wh"
+    loads.load_month_relational(spark, base, wh, "yellow", 2024, 1)
+    out = loads.load_month_relational(spark, base, wh, "yellow", 2024, 2)
+    # Days 5 and 28 repeat January keys; day 27 with another fare is a new key.
+    assert out["rows_inserted"] == 1
+    table = spark.read.parquet(f"{wh}/yellow_tripdata")
+    batch = spark.read.parquet(f"{wh}/yellow_tripdata_staging")
+    pruned = loads.pruned_target(spark, batch, table, "yellow", by_partition=False)
+    assert 0 < pruned.count() < table.count()
+    from tests.test_plans import plan_text
+    assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan_text(pruned)
