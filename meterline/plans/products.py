@@ -219,3 +219,28 @@ SELECT feed_id,
             THEN CAST(json_array_length(body, '$.products') AS INTEGER) END AS n_products
 FROM product_feeds
 """
+
+PRODUCT_RECORDS_FLAT_SQL = f"""
+WITH {_ELEMENTS_SQL.strip()}
+SELECT feed_id, fetched_at, position,
+       TRY_CAST(json_extract_string(elem, '$.id') AS BIGINT) AS product_id,
+       json_extract_string(elem, '$.title') AS title,
+       json_extract_string(elem, '$.category') AS category,
+       json_extract_string(elem, '$.brand') AS brand,
+       TRY_CAST(json_extract_string(elem, '$.price') AS DOUBLE) AS price,
+       TRY_CAST(json_extract_string(elem, '$.stock') AS BIGINT) AS stock,
+       TRY_CAST(json_extract_string(elem, '$.rating') AS DOUBLE) AS rating,
+       COALESCE(CAST(json_extract(elem, '$.tags') AS VARCHAR[]), CAST([] AS VARCHAR[])) AS tags,
+       TRY_CAST(json_extract_string(elem, '$.dimensions.width') AS DOUBLE) AS width,
+       TRY_CAST(json_extract_string(elem, '$.dimensions.height') AS DOUBLE) AS height,
+       TRY_CAST(json_extract_string(elem, '$.dimensions.depth') AS DOUBLE) AS depth
+FROM p
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH flat AS ({PRODUCT_RECORDS_FLAT_SQL.strip()})
+SELECT product_id, MIN(fetched_at) AS first_seen, MAX(fetched_at) AS last_seen,
+       COUNT(*) AS observations, MIN(price) AS min_price, MAX(price) AS max_price,
+       arg_max(price, (fetched_at, feed_id, -position)) FILTER (WHERE price IS NOT NULL) AS latest_price
+FROM flat WHERE product_id IS NOT NULL GROUP BY product_id
+"""

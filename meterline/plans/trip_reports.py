@@ -945,3 +945,24 @@ SELECT 'green', source_file, VendorID, lpep_pickup_datetime, lpep_dropoff_dateti
        DOLocationID, {_binary_key_sql('lpep_')}
 FROM green_trips
 """
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, "
+             f"'{kind}' AS data_type, (SELECT COUNT(*) FROM {table}) AS row_count, "
+             f"(SELECT COUNT({name}) FROM {table}) AS non_null"
+             for i, (name, kind) in enumerate(columns)]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _stored_columns(service: str) -> list[tuple[str, str]]:
+    from meterline.sources.trips import COLUMN_TYPES, LAYOUTS
+    out = []
+    for name in LAYOUTS[service]:
+        common = name[5:] if name[:5] in ("tpep_", "lpep_") else name
+        out.append((name, COLUMN_TYPES[common]))
+    return out + [("source_file", "string")]
+
+
+TABLE_PROFILE_SQL = (_profile_sql("yellow_trips", _stored_columns("yellow")) + "\nUNION ALL\n"
+                     + _profile_sql("green_trips", _stored_columns("green")))

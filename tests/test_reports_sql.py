@@ -26,7 +26,8 @@ CASES = [
     (loads, "load_row_counts"), (loads, "zone_lookup_load"),
     (csv_reports, "file_preview"), (csv_reports, "raw_landing"),
     (products, "brand_avg_price"), (products, "products_json_export"),
-    (products, "feed_parse_report"),
+    (products, "feed_parse_report"), (products, "product_records_flat"),
+    (products, "product_price_history"), (trip_reports, "table_profile"),
     (registry, "image_pull_counts"), (registry, "latest_pull_count"),
     (registry, "daily_pull_growth"), (registry, "registry_poll_health"),
     (retrieval, "document_index_rebuild"), (retrieval, "retrieve_top_k"),
