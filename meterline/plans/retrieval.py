@@ -307,3 +307,25 @@ WITH {_tf_sql('d', 'documents', 'doc_id', 'text').strip()},
 {_tf_sql('q', 'benchmark', 'item_id', 'text').strip()},
 {_top_k_sql('q', 'd', 'item_id').strip()}
 """
+
+PROMPT_WITHOUT_CONTEXT_SQL = """
+SELECT prompt_id, system_message, question,
+       concat_ws(chr(10) || chr(10), system_message, question) AS prompt
+FROM chat_prompts
+"""
+
+PROMPT_ASSEMBLE_SQL = f"""
+WITH {_tf_sql('d', 'guide_pages', 'doc_id', 'body').strip()},
+{_tf_sql('q', 'chat_prompts', 'prompt_id', 'question').strip()},
+s AS (SELECT q.id AS qid, d.id AS did, SUM(q.tf * d.tf) / (MIN(q.norm) * MIN(d.norm)) AS score
+      FROM q JOIN d USING (term) GROUP BY 1, 2),
+top AS (SELECT qid AS prompt_id, r AS rank, did AS doc_id FROM (
+          SELECT *, row_number() OVER (PARTITION BY qid ORDER BY score DESC, did) AS r
+          FROM s WHERE score > 0) WHERE r <= 3),
+ctx AS (SELECT t.prompt_id, list(t.doc_id ORDER BY t.rank) AS ids,
+               string_agg(g.body, chr(10) || chr(10) ORDER BY t.rank) AS bodies
+        FROM top t JOIN guide_pages g ON t.doc_id = g.doc_id GROUP BY t.prompt_id)
+SELECT p.prompt_id, p.system_message, COALESCE(c.ids, CAST([] AS BIGINT[])) AS context_doc_ids,
+       p.question, concat_ws(chr(10) || chr(10), p.system_message, c.bodies, p.question) AS prompt
+FROM chat_prompts p LEFT JOIN ctx c ON p.prompt_id = c.prompt_id
+"""

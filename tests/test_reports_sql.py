@@ -31,7 +31,8 @@ CASES = [
     (registry, "image_pull_counts"), (registry, "latest_pull_count"),
     (registry, "daily_pull_growth"), (registry, "registry_poll_health"),
     (retrieval, "document_index_rebuild"), (retrieval, "retrieve_top_k"),
-    (retrieval, "benchmark_retrieval"),
+    (retrieval, "benchmark_retrieval"), (retrieval, "prompt_assemble"),
+    (retrieval, "prompt_without_context"),
 ]
 
 
