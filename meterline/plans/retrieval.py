@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -45,13 +45,15 @@ MAX_BROADCAST_QUERY_TERMS = 1_000_000
 def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, term, tf, norm): one row per text and distinct token, with the token's
     count and the Euclidean norm of the text's count vector. Texts that are NULL or
-    have no token give no rows. Texts are partitioned by id first, so the counts, the
-    norms and their join need no further shuffle and each text's rows stay together."""
+    have no token give no rows. Texts are partitioned by id first, so counting needs
+    no further shuffle and the norm is a window over one text's distinct tokens (as
+    many rows as the text has words at most), evaluated where the counts already are;
+    each text is tokenised once."""
     local = df.select(id_col, text_col).repartition(id_col)
     exploded = local.select(F.col(id_col), F.explode(tokens(F.col(text_col))).alias("term"))
     tf = exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
-    norms = tf.groupBy(id_col).agg(F.sqrt(F.sum(F.col("tf") * F.col("tf"))).alias("norm"))
-    return tf.join(norms, id_col)
+    norm = F.sqrt(F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(id_col)))
+    return tf.withColumn("norm", norm)
 
 
 def cosine_top_k(queries: DataFrame, query_id: str, index: DataFrame, doc_id: str,
