@@ -390,13 +390,14 @@ def ingest_green_parquet_with_zones(spark: SparkSession, base_dir: str,
     return table
 
 
-def backfill_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
+def backfill_warehouse(spark: SparkSession, base_dir: str, warehouse: str | None = None,
                        service: str = "yellow", first: str | None = None,
                        last: str | None = None) -> DataFrame:
     """Warehouse-style backfill of the months ``first``..``last`` ('YYYY-MM',
     inclusive) into the day-partitioned target, with the result of loading them one by
     one: per five-field key, the rows of the earliest file in the range; keys already
     in the target are skipped. Returns the target table."""
+    warehouse = warehouse or run_folder(spark, "backfill-wh")
     trips = read_trips(spark, base_dir, service)
     fm = file_month(F.col("source_file"))
     if first:
@@ -469,6 +470,15 @@ SELECT service, source_file, CAST(SUM(n) AS BIGINT) AS rows_read,
 FROM f GROUP BY 1, 2
 """
 
+# Every yellow file loaded in month order with the five-field merge, with the pickup day.
+BACKFILL_WAREHOUSE_SQL = f"""
+WITH k AS (SELECT {_binary_key_sql('tpep_')} AS unique_row_id, regexp_replace(source_file, '\\.gz$', '') AS filename,
+                  {_YELLOW_COLS}, CAST(tpep_pickup_datetime AS DATE) AS pickup_date, {_FILE_MONTH_SQL} AS fm
+           FROM yellow_trips),
+f AS (SELECT *, MIN(fm) OVER (PARTITION BY unique_row_id) AS first_fm FROM k)
+SELECT unique_row_id, filename, {_YELLOW_COLS}, pickup_date FROM f WHERE fm = first_fm
+"""
+
 MONTHLY_FILE_SCAN_SQL = """
 SELECT source_file, VendorID, tpep_pickup_datetime AS pickup_datetime,
        tpep_dropoff_datetime AS dropoff_datetime, passenger_count, trip_distance, RatecodeID,

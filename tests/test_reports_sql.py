@@ -23,6 +23,7 @@ CASES = [
     (trip_reports, "row_key_hex"), (trip_reports, "row_key_binary"),
     (trip_reports, "duplicate_key_report"), (trip_reports, "refund_pairs"),
     (loads, "monthly_file_scan"), (loads, "monthly_snapshot"), (loads, "backfill_months"),
+    (loads, "backfill_warehouse"),
     (loads, "load_row_counts"), (loads, "zone_lookup_load"),
     (csv_reports, "file_preview"), (csv_reports, "raw_landing"),
     (products, "brand_avg_price"), (products, "products_json_export"),
