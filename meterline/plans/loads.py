@@ -134,7 +134,9 @@ def load_month_relational(spark: SparkSession, base_dir: str, warehouse: str,
     staging = f"{warehouse}/{service}_tripdata_staging"
     schema = target_schema(rows, service, "hex")
     create_table_if_absent(spark, target, schema)
-    keyed_rows(spread(rows), service, "hex").drop("source_file").write.mode("overwrite").parquet(staging)
+    read_obs = Observation(f"read_{service}_{year}_{month}")
+    (keyed_rows(spread(rows), service, "hex").drop("source_file")
+     .observe(read_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging))
     staged = read_target(spark, staging, schema)
     known = pruned_target(spark, staged, read_target(spark, target, schema), service,
                           by_partition=False)
@@ -144,7 +146,7 @@ def load_month_relational(spark: SparkSession, base_dir: str, warehouse: str,
      .sortWithinPartitions(pickup_col(service))
      .write.mode("append").parquet(target))
     return {"file": monthly_file_name(service, year, month),
-            "rows_read": staged.count(), "rows_inserted": seen.get["inserted"]}
+            "rows_read": read_obs.get["rows"], "rows_inserted": seen.get["inserted"]}
 
 
 def loaded_month(spark: SparkSession, warehouse: str, service: str, year: int, month: int,
@@ -308,9 +310,11 @@ def pruned_target(spark: SparkSession, batch: DataFrame, target: DataFrame, serv
     target is used.
     """
     pickup, dropoff = F.col(pickup_col(service)), F.col(dropoff_col(service))
-    if batch.where(pickup.isNull() | dropoff.isNull()).limit(1).count() > 0:
+    summary = batch.agg(F.count_if(pickup.isNull() | dropoff.isNull()).alias("missing"),
+                        F.collect_set(F.to_date(pickup)).alias("days")).first()
+    if summary.missing > 0:
         return target
-    days = [r.d for r in batch.select(F.to_date(pickup).alias("d")).distinct().collect()]
+    days = summary.days
     if by_partition:
         return target.where(F.col("pickup_date").isin(days))
     if not days:
