@@ -3,7 +3,7 @@ sample and on the odd sample (NULLs, repeated rows and keys)."""
 
 import pytest
 
-from meterline.plans import csv_reports, loads, products, registry, retrieval, trip_reports
+from meterline.plans import csv_reports, loads, products, registry, retrieval, trip_reports, vectors
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -33,7 +33,7 @@ CASES = [
     (registry, "daily_pull_growth"), (registry, "registry_poll_health"),
     (retrieval, "document_index_rebuild"), (retrieval, "retrieve_top_k"),
     (retrieval, "benchmark_retrieval"), (retrieval, "prompt_assemble"),
-    (retrieval, "prompt_without_context"),
+    (retrieval, "prompt_without_context"), (vectors, "vector_neighbors"),
 ]
 
 
