@@ -29,6 +29,7 @@ from meterline.sources.trips import (
     LAYOUTS, dropoff_col, file_month, monthly_file_name, pickup_col, read_trips, to_common,
     without_gz,
 )
+from meterline.plans.oracle_views import FILE_MONTH_SQL, binary_key_sql, hex_key_sql
 from meterline.session import run_folder
 from meterline.sources.zones import clean_zones
 
@@ -431,30 +432,13 @@ def earlier_month(year: int, month: int) -> str:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _YELLOW_COLS = ", ".join(LAYOUTS["yellow"])
-_FILE_MONTH_SQL = "regexp_extract(source_file, '(\\d{4}-\\d{2})\\.csv', 1)"
-
-
-def _hex_key_sql(prefix: str) -> str:
-    def d(c: str) -> str:
-        return f"regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '')"
-    return (f"md5(coalesce(CAST(VendorID AS VARCHAR), '') || coalesce(CAST({prefix}pickup_datetime AS VARCHAR), '') || "
-            f"coalesce(CAST({prefix}dropoff_datetime AS VARCHAR), '') || coalesce(CAST(PULocationID AS VARCHAR), '') || "
-            f"coalesce(CAST(DOLocationID AS VARCHAR), '') || coalesce({d('fare_amount')}, '') || "
-            f"coalesce({d('trip_distance')}, ''))")
-
-
-def _binary_key_sql(prefix: str) -> str:
-    return (f"unhex(md5(coalesce(CAST(VendorID AS VARCHAR), '') || "
-            f"coalesce(CAST({prefix}pickup_datetime AS VARCHAR) || '+00', '') || "
-            f"coalesce(CAST({prefix}dropoff_datetime AS VARCHAR) || '+00', '') || "
-            f"coalesce(CAST(PULocationID AS VARCHAR), '') || coalesce(CAST(DOLocationID AS VARCHAR), '')))")
 
 
 # Every yellow file loaded in month order with the seven-field merge: per key, the rows of
 # the earliest file holding it.
 BACKFILL_MONTHS_SQL = f"""
-WITH k AS (SELECT {_hex_key_sql('tpep_')} AS unique_row_id, regexp_replace(source_file, '\\.gz$', '') AS filename,
-                  {_YELLOW_COLS}, {_FILE_MONTH_SQL} AS fm FROM yellow_trips),
+WITH k AS (SELECT {hex_key_sql('tpep_')} AS unique_row_id, regexp_replace(source_file, '\\.gz$', '') AS filename,
+                  {_YELLOW_COLS}, {FILE_MONTH_SQL} AS fm FROM yellow_trips),
 f AS (SELECT *, MIN(fm) OVER (PARTITION BY unique_row_id) AS first_fm FROM k)
 SELECT unique_row_id, filename, {_YELLOW_COLS} FROM f WHERE fm = first_fm
 """
@@ -463,10 +447,10 @@ MONTHLY_LOADS_IN_ORDER_SQL = BACKFILL_MONTHS_SQL
 
 LOAD_ROW_COUNTS_SQL = f"""
 WITH k AS (
-  SELECT 'yellow' AS service, source_file, {_hex_key_sql('tpep_')} AS k FROM yellow_trips
+  SELECT 'yellow' AS service, source_file, {hex_key_sql('tpep_')} AS k FROM yellow_trips
   UNION ALL
-  SELECT 'green', source_file, {_hex_key_sql('lpep_')} FROM green_trips),
-c AS (SELECT service, source_file, k, COUNT(*) AS n, {_FILE_MONTH_SQL} AS fm FROM k GROUP BY 1, 2, 3),
+  SELECT 'green', source_file, {hex_key_sql('lpep_')} FROM green_trips),
+c AS (SELECT service, source_file, k, COUNT(*) AS n, {FILE_MONTH_SQL} AS fm FROM k GROUP BY 1, 2, 3),
 f AS (SELECT *, MIN(fm) OVER (PARTITION BY service, k) AS first_fm FROM c)
 SELECT service, source_file, CAST(SUM(n) AS BIGINT) AS rows_read,
        CAST(COALESCE(SUM(n) FILTER (WHERE fm = first_fm), 0) AS BIGINT) AS rows_inserted,
@@ -476,8 +460,8 @@ FROM f GROUP BY 1, 2
 
 # Every yellow file loaded in month order with the five-field merge, with the pickup day.
 BACKFILL_WAREHOUSE_SQL = f"""
-WITH k AS (SELECT {_binary_key_sql('tpep_')} AS unique_row_id, regexp_replace(source_file, '\\.gz$', '') AS filename,
-                  {_YELLOW_COLS}, CAST(tpep_pickup_datetime AS DATE) AS pickup_date, {_FILE_MONTH_SQL} AS fm
+WITH k AS (SELECT {binary_key_sql('tpep_')} AS unique_row_id, regexp_replace(source_file, '\\.gz$', '') AS filename,
+                  {_YELLOW_COLS}, CAST(tpep_pickup_datetime AS DATE) AS pickup_date, {FILE_MONTH_SQL} AS fm
            FROM yellow_trips),
 f AS (SELECT *, MIN(fm) OVER (PARTITION BY unique_row_id) AS first_fm FROM k)
 SELECT unique_row_id, filename, {_YELLOW_COLS}, pickup_date FROM f WHERE fm = first_fm
@@ -493,7 +477,7 @@ FROM yellow_trips WHERE source_file = 'yellow_tripdata_2024-11.csv.gz'
 """
 
 MONTHLY_SNAPSHOT_SQL = f"""
-SELECT {_binary_key_sql('tpep_')} AS unique_row_id, regexp_replace(source_file, '\\.gz$', '') AS filename,
+SELECT {binary_key_sql('tpep_')} AS unique_row_id, regexp_replace(source_file, '\\.gz$', '') AS filename,
        {_YELLOW_COLS}
 FROM yellow_trips WHERE source_file = 'yellow_tripdata_2024-11.csv.gz'
 """

@@ -36,3 +36,26 @@ zones AS (
 def money(expr: str) -> str:
     """Exact sum rounded half up to cents, as a double."""
     return f"CAST(ROUND(SUM(CAST({expr} AS DECIMAL(28,10))), 2) AS DOUBLE)"
+
+
+# Month named in a monthly file name, as 'YYYY-MM' text.
+FILE_MONTH_SQL = "regexp_extract(source_file, '(\\d{4}-\\d{2})\\.csv', 1)"
+
+
+def hex_key_sql(prefix: str) -> str:
+    """The seven-field hex fingerprint over a trip table whose timestamps carry
+    ``prefix`` ('tpep_' or 'lpep_')."""
+    def d(c: str) -> str:
+        return f"regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '')"
+    return (f"md5(coalesce(CAST(VendorID AS VARCHAR), '') || coalesce(CAST({prefix}pickup_datetime AS VARCHAR), '') || "
+            f"coalesce(CAST({prefix}dropoff_datetime AS VARCHAR), '') || coalesce(CAST(PULocationID AS VARCHAR), '') || "
+            f"coalesce(CAST(DOLocationID AS VARCHAR), '') || coalesce({d('fare_amount')}, '') || "
+            f"coalesce({d('trip_distance')}, ''))")
+
+
+def binary_key_sql(prefix: str) -> str:
+    """The five-field 16-byte fingerprint over a trip table."""
+    return (f"unhex(md5(coalesce(CAST(VendorID AS VARCHAR), '') || "
+            f"coalesce(CAST({prefix}pickup_datetime AS VARCHAR) || '+00', '') || "
+            f"coalesce(CAST({prefix}dropoff_datetime AS VARCHAR) || '+00', '') || "
+            f"coalesce(CAST(PULocationID AS VARCHAR), '') || coalesce(CAST(DOLocationID AS VARCHAR), '')))")

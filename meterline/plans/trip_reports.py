@@ -20,7 +20,9 @@ from meterline.functions.money import cents, exact, exact_sum, money_sum
 from meterline.operators.broadcast import broadcast_if_small
 from meterline.operators.parallelism import spread
 from meterline.operators.topk import first_per_group, top_k_per_group
-from meterline.plans.oracle_views import TRIPS_CTE, ZONES_CTE, money
+from meterline.plans.oracle_views import (
+    TRIPS_CTE, ZONES_CTE, binary_key_sql, hex_key_sql, money,
+)
 from meterline.sources.tables import read_table
 from meterline.sources.trips import (
     all_trips, file_month, month_start, read_trips, to_common,
@@ -830,23 +832,14 @@ def row_key_hex(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(trips).withColumn("unique_row_id", hex_key_of())
 
 
-def _hex_key_sql(prefix: str) -> str:
-    def d(c: str) -> str:
-        return f"regexp_replace(CAST({c} AS VARCHAR), '\\.0$', '')"
-    return (f"md5(coalesce(CAST(VendorID AS VARCHAR), '') || coalesce(CAST({prefix}pickup_datetime AS VARCHAR), '') || "
-            f"coalesce(CAST({prefix}dropoff_datetime AS VARCHAR), '') || coalesce(CAST(PULocationID AS VARCHAR), '') || "
-            f"coalesce(CAST(DOLocationID AS VARCHAR), '') || coalesce({d('fare_amount')}, '') || "
-            f"coalesce({d('trip_distance')}, ''))")
-
-
 ROW_KEY_HEX_SQL = f"""
 SELECT 'yellow' AS service, source_file, VendorID, tpep_pickup_datetime AS pickup_datetime,
        tpep_dropoff_datetime AS dropoff_datetime, PULocationID, DOLocationID, fare_amount,
-       trip_distance, {_hex_key_sql('tpep_')} AS unique_row_id
+       trip_distance, {hex_key_sql('tpep_')} AS unique_row_id
 FROM yellow_trips
 UNION ALL
 SELECT 'green', source_file, VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID,
-       DOLocationID, fare_amount, trip_distance, {_hex_key_sql('lpep_')}
+       DOLocationID, fare_amount, trip_distance, {hex_key_sql('lpep_')}
 FROM green_trips
 """
 
@@ -881,9 +874,9 @@ def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 DUPLICATE_KEY_REPORT_SQL = f"""
 WITH k AS (
-  SELECT 'yellow' AS service, source_file, {_hex_key_sql('tpep_')} AS k FROM yellow_trips
+  SELECT 'yellow' AS service, source_file, {hex_key_sql('tpep_')} AS k FROM yellow_trips
   UNION ALL
-  SELECT 'green', source_file, {_hex_key_sql('lpep_')} FROM green_trips),
+  SELECT 'green', source_file, {hex_key_sql('lpep_')} FROM green_trips),
 c AS (SELECT service, source_file, k, COUNT(*) AS n,
              regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})\\.csv', 1) AS fm FROM k GROUP BY 1, 2, 3),
 f AS (SELECT *, MIN(fm) OVER (PARTITION BY service, k) AS first_fm FROM c)
@@ -928,21 +921,14 @@ HAVING COUNT(*) FILTER (WHERE fare_amount > 0) > 0 AND COUNT(*) FILTER (WHERE fa
 """
 
 
-def _binary_key_sql(prefix: str) -> str:
-    return (f"unhex(md5(coalesce(CAST(VendorID AS VARCHAR), '') || "
-            f"coalesce(CAST({prefix}pickup_datetime AS VARCHAR) || '+00', '') || "
-            f"coalesce(CAST({prefix}dropoff_datetime AS VARCHAR) || '+00', '') || "
-            f"coalesce(CAST(PULocationID AS VARCHAR), '') || coalesce(CAST(DOLocationID AS VARCHAR), '')))")
-
-
 ROW_KEY_BINARY_SQL = f"""
 SELECT 'yellow' AS service, source_file, VendorID, tpep_pickup_datetime AS pickup_datetime,
        tpep_dropoff_datetime AS dropoff_datetime, PULocationID, DOLocationID,
-       {_binary_key_sql('tpep_')} AS unique_row_id
+       {binary_key_sql('tpep_')} AS unique_row_id
 FROM yellow_trips
 UNION ALL
 SELECT 'green', source_file, VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID,
-       DOLocationID, {_binary_key_sql('lpep_')}
+       DOLocationID, {binary_key_sql('lpep_')}
 FROM green_trips
 """
 

@@ -10,10 +10,10 @@ from tests.helpers import duckdb_query
 
 EXACT_DISTINCT_SQL = f"""
 WITH k AS (
-  SELECT 'yellow' AS service, CAST(tpep_pickup_datetime AS DATE) AS d, {trip_reports._hex_key_sql('tpep_')} AS k
+  SELECT 'yellow' AS service, CAST(tpep_pickup_datetime AS DATE) AS d, {trip_reports.hex_key_sql('tpep_')} AS k
   FROM yellow_trips WHERE tpep_pickup_datetime IS NOT NULL
   UNION ALL
-  SELECT 'green', CAST(lpep_pickup_datetime AS DATE), {trip_reports._hex_key_sql('lpep_')}
+  SELECT 'green', CAST(lpep_pickup_datetime AS DATE), {trip_reports.hex_key_sql('lpep_')}
   FROM green_trips WHERE lpep_pickup_datetime IS NOT NULL)
 SELECT service, d, COUNT(DISTINCT k) FROM k GROUP BY 1, 2
 """
