@@ -37,3 +37,29 @@ def test_retrieval_stays_in_the_jvm(spark, sf001):
     text = plan_text(retrieval.retrieve_top_k(spark, sf001))
     assert "Python" not in text
     assert "Window" in text
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from meterline.operators.broadcast import broadcast_if_small
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(100000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "BroadcastHashJoin" in plan_text(facts.join(broadcast_if_small(small, 100), "k"))
+        assert "BroadcastHashJoin" not in plan_text(facts.join(broadcast_if_small(big, 100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from meterline.operators.parallelism import spread
+
+    target = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, target * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    assert spread(narrow).rdd.getNumPartitions() == target
