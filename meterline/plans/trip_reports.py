@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.keys import binary_key_of, hex_key_of
-from meterline.functions.money import cents, exact, exact_sum, money_sum
+from meterline.functions.money import cents, exact_sum, money_sum
 from meterline.operators.broadcast import broadcast_if_small
 from meterline.operators.parallelism import spread
 from meterline.operators.topk import first_per_group, top_k_per_group
