@@ -117,3 +117,30 @@ def test_pruned_target_matches_full_scan(spark, workdir):
     assert 0 < pruned.count() < table.count()
     from tests.test_plans import plan_text
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan_text(pruned)
+
+
+def test_batch_size_does_not_change_the_load(spark, sf001, workdir):
+    small = loads.ingest_green_parquet_with_zones(spark, sf001, f"{workdir}/a", "2024-03", batch_size=7)
+    large = loads.ingest_green_parquet_with_zones(spark, sf001, f"{workdir}/b", "2024-03", batch_size=100000)
+    cols = [c for c in small.columns if c != "index"]
+    from tests.helpers import rows_of
+    assert rows_of(small.select(cols).collect()) == rows_of(large.select(cols).collect())
+    assert sorted(r["index"] for r in small.collect()) == list(range(small.count()))
+    report = spark.read.parquet(f"{workdir}/a/green_load_report")
+    per_batch = [r.rows for r in report.where("batch IS NOT NULL").collect()]
+    assert max(per_batch) <= 7 and sum(per_batch) == small.count()
+
+
+def test_warehouse_target_is_pruned_by_partition(spark, workdir):
+    base = f"{workdir}/tables"
+    write_yellow(spark, base, [trip((2024, 1), d) for d in range(1, 20)] + [trip((2024, 2), 3, fare=-10.0)])
+    wh = f"{workdir}/wh"
+    loads.load_month_warehouse(spark, base, wh, "yellow", 2024, 1)
+    batch = loads.monthly_snapshot(spark, base, wh, "yellow", 2024, 2)
+    schema = loads.target_schema(spark.read.parquet(f"{base}/yellow_trips.parquet"), "yellow", "binary",
+                                 with_pickup_date=True)
+    target = loads.read_target(spark, f"{wh}/yellow_tripdata_wh", schema)
+    pruned = loads.pruned_target(spark, batch, target, "yellow")
+    from tests.test_plans import plan_text
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan_text(pruned)
+    assert pruned.count() == 1
