@@ -4,6 +4,8 @@
     python -m meterline.cli ingest-green --tables DIR --warehouse DIR --month YYYY-MM [--batch-size N]
     python -m meterline.cli load-month --tables DIR --warehouse DIR --service yellow --year Y --month M [--style relational|warehouse]
     python -m meterline.cli backfill --tables DIR --warehouse DIR [--service S] [--first YYYY-MM] [--last YYYY-MM]
+    python -m meterline.cli incremental-load --landing DIR --target DIR --checkpoint DIR [--service S]
+    python -m meterline.cli stream-csv --landing DIR --target DIR --quarantine DIR --checkpoint DIR
     python -m meterline.cli report NAME --tables DIR --out DIR
 
 ``--tables`` is the folder holding the input tables (``<name>.parquet``). ``report``
@@ -21,6 +23,7 @@ import json
 
 from meterline.plans import csv_reports, loads, products, registry, retrieval, trip_reports
 from meterline.session import build_session
+from meterline.streaming import file_loads
 
 REPORT_MODULES = (trip_reports, products, registry, retrieval)
 
@@ -66,6 +69,18 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--first")
     p.add_argument("--last")
 
+    p = sub.add_parser("incremental-load", help="merge newly landed trip files into the target")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--target", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--service", default="yellow", choices=["yellow", "green"])
+
+    p = sub.add_parser("stream-csv", help="parse newly landed CSV line files")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--target", required=True)
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--checkpoint", required=True)
+
     p = sub.add_parser("report", help="run a report and write it as Parquet")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
@@ -88,6 +103,14 @@ def main(argv: list[str] | None = None) -> None:
         table = loads.backfill_months(spark, args.tables, args.warehouse, args.service,
                                       args.first, args.last)
         print(json.dumps({"rows": table.count()}))
+    elif args.command == "incremental-load":
+        table = file_loads.incremental_file_load(spark, args.landing, args.target, args.checkpoint,
+                                                 args.service)
+        print(json.dumps({"rows": table.count()}))
+    elif args.command == "stream-csv":
+        table = file_loads.streaming_csv_ingest(spark, args.landing, args.target, args.quarantine,
+                                                args.checkpoint)
+        print(json.dumps({"rows": table.count()}))
     elif args.command == "report":
         _report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 
