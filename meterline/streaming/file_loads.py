@@ -86,13 +86,17 @@ def streaming_csv_ingest(spark: SparkSession, landing: str, target: str, quarant
     good_schema = empty.select(*good_cols).schema
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        checked = csv_lines.checked_by_header(batch)
-        (checked.where(F.col("_bad_reason").isNull()).select(*good_cols)
-         .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
-        (checked.where(F.col("_bad_reason").isNotNull())
-         .select("source_file", "line_no", F.col("_bad_column").alias("column_name"),
-                 F.col("_bad_reason").alias("reason"))
-         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+        # The batch is parsed once and kept for its two writes.
+        checked = csv_lines.checked_by_header(batch).persist()
+        try:
+            (checked.where(F.col("_bad_reason").isNull()).select(*good_cols)
+             .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
+            (checked.where(F.col("_bad_reason").isNotNull())
+             .select("source_file", "line_no", F.col("_bad_column").alias("column_name"),
+                     F.col("_bad_reason").alias("reason"))
+             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
+        finally:
+            checked.unpersist()
 
     query = (stream.writeStream.foreachBatch(ingest)
              .option("checkpointLocation", checkpoint)
