@@ -100,7 +100,8 @@ def ingest_yellow_csv(spark: SparkSession, base_dir: str, warehouse: str | None
                       batch_size: int = 100_000) -> DataFrame:
     """Load the yellow extracts into a replaced table of typed trips.
 
-    Lines are read by header name; bad lines go to ``<warehouse>/yellow_csv_rejects``
+    Lines are parsed once into ``<warehouse>/yellow_csv_checked``; bad lines go to
+    ``<warehouse>/yellow_csv_rejects``
     with file, line number and reason; good lines are written to
     ``<warehouse>/yellow_taxi_data`` (replaced on every run) with ``index`` = position
     in the file minus the header, at most ``batch_size`` rows per file written. Rows
@@ -109,7 +110,10 @@ def ingest_yellow_csv(spark: SparkSession, base_dir: str, warehouse: str | None
     warehouse = warehouse or run_folder(spark, "yellow-csv")
     lines = _lines(spark, base_dir)
     yellow = lines.where(file_name(F.col("source_file")).startswith("yellow_"))
-    checked = csv_lines.checked_by_header(yellow)
+    parsed = csv_lines.checked_by_header(yellow)
+    staging = f"{warehouse}/yellow_csv_checked"
+    parsed.write.mode("overwrite").parquet(staging)
+    checked = spark.read.schema(parsed.schema).parquet(staging)
     (checked.where(F.col("_bad_reason").isNotNull())
      .select("source_file", "line_no", F.col("_bad_column").alias("column_name"),
              F.col("_bad_reason").alias("reason"))
