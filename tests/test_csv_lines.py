@@ -173,3 +173,23 @@ def test_strict_rejects_whole_files_and_external_ignores_extra_values(spark):
     files = {r.source_file for r in ext_accepted.collect()}
     assert "b/yellow_tripdata_2024-03.csv.gz" in files
     assert "a/yellow_tripdata_2024-02.csv.gz" in files
+
+
+def test_yellow_ingest_equals_typed_yellow_lines(spark, data_root, workdir):
+    from pyspark.sql import functions as F
+
+    from meterline.plans import csv_reports
+
+    base = f"{data_root}/sf0.01"
+    table = csv_reports.ingest_yellow_csv(spark, base, f"{workdir}/wh", batch_size=50)
+    typed = (csv_lines.typed_scan(spark.read.parquet(f"{base}/trip_csv_lines.parquet"))
+             .where(F.col("service") == "yellow"))
+    got = {(r.source_file, r["index"]): (r.VendorID, r.tpep_pickup_datetime, r.total_amount)
+           for r in table.collect()}
+    want = {(r.source_file, r.line_no - 1): (r.VendorID, r.pickup_datetime, r.total_amount)
+            for r in typed.collect()}
+    assert got == want
+    rejects = spark.read.parquet(f"{workdir}/wh/yellow_csv_rejects")
+    assert rejects.where(F.col("reason").isNull()).count() == 0
+    report = {r.source_file: r.rows for r in spark.read.parquet(f"{workdir}/wh/yellow_csv_load_report").collect()}
+    assert report[None] == len(want)
