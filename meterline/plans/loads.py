@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.keys import hex_key_of, row_key_binary, row_key_hex
+from meterline.operators.broadcast import broadcast_if_small
 from meterline.operators.merge import earliest_file_rows, insert_only_new
 from meterline.operators.parallelism import spread
 from meterline.sources.tables import read_table
@@ -352,21 +353,31 @@ def zone_lookup_load(spark: SparkSession, base_dir: str, warehouse: str | None =
     return spark.read.schema(zones.schema).parquet(path)
 
 
-def with_consecutive_index(df: DataFrame, name: str = "index") -> DataFrame:
+# Per-partition offsets are one row per input partition; beyond this they are joined
+# without broadcast.
+MAX_BROADCAST_PARTITIONS = 1_000_000
+
+
+def with_consecutive_index(df: DataFrame, name: str = "index", staging: str | None = None) -> DataFrame:
     """Number the rows 0..n-1 without gaps or repeats, without a global sort.
 
     Each task numbers its own rows; a second, tiny aggregation gives every partition
     its row count, and the running total of those counts (one row per partition) is
-    the offset added to the local numbers. The input must be deterministic (a scan
-    of stored files is), since it is evaluated twice.
+    the offset added to the local numbers. The numbered rows are read twice (for the
+    counts and for the result), so they must come out the same both times: a scan of
+    stored files does; anything else should be given a ``staging`` folder, where the
+    locally numbered rows are written once and read back.
     """
     local = df.withColumns({"_pid": F.spark_partition_id(),
                             "_mid": F.monotonically_increasing_id()})
+    if staging is not None:
+        local.write.mode("overwrite").parquet(staging)
+        local = local.sparkSession.read.schema(local.schema).parquet(staging)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", "_start",
                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
+    return (local.join(broadcast_if_small(offsets, MAX_BROADCAST_PARTITIONS), "_pid")
             .withColumn(name, F.col("_offset") + F.col("_mid") - F.col("_start"))
             .drop("_pid", "_mid", "_start", "_offset"))
 
@@ -384,7 +395,7 @@ def ingest_green_parquet_with_zones(spark: SparkSession, base_dir: str,
     zone_lookup_load(spark, base_dir, warehouse)
     year, mon = int(month[:4]), int(month[5:7])
     rows = month_rows(spark, base_dir, "green", year, mon)
-    indexed = with_consecutive_index(rows)
+    indexed = with_consecutive_index(rows, staging=f"{warehouse}/green_numbering")
     path = f"{warehouse}/green_taxi_data"
     indexed.write.mode("overwrite").option("maxRecordsPerFile", batch_size).parquet(path)
     table = spark.read.schema(indexed.schema).parquet(path)
