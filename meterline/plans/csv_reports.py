@@ -129,3 +129,116 @@ def ingest_yellow_csv(spark: SparkSession, base_dir: str, warehouse: str | None
     total = table.agg(F.lit(None).cast("string").alias("source_file"), F.count(F.lit(1)).alias("rows"))
     per_file.unionByName(total).write.mode("overwrite").parquet(f"{warehouse}/yellow_csv_load_report")
     return table
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _typed_lines_sql() -> str:
+    """CTEs ending in ``typed_fields`` (one row per data field with a known column:
+    source_file, line_no, fid, name, int_value, dbl_value, ts_value, text_value, reason)
+    and ``line_status`` (one row per data line: source_file, line_no, service,
+    count_bad). Fields split at commas with an even number of quotes before them."""
+    ints = ", ".join(f"'{c}'" for c in csv_lines.INTEGER_COLUMNS)
+    dbls = ", ".join(f"'{c}'" for c in csv_lines.DOUBLE_COLUMNS)
+    number = r"[+-]?(\d+\.?\d*|\.\d+)"
+    stamp = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+    return f"""
+lines AS (SELECT DISTINCT source_file, line_no, line FROM trip_csv_lines),
+pieces AS (SELECT source_file, line_no, unnest(string_split(line, ',')) AS piece,
+                  unnest(generate_series(1, len(string_split(line, ',')))) AS i FROM lines),
+quoted AS (SELECT *, SUM(length(piece) - length(replace(piece, '"', '')))
+                      OVER (PARTITION BY source_file, line_no ORDER BY i ROWS UNBOUNDED PRECEDING) AS cq
+           FROM pieces),
+grouped AS (SELECT *, COALESCE(SUM(CASE WHEN cq % 2 = 0 THEN 1 ELSE 0 END)
+                      OVER (PARTITION BY source_file, line_no ORDER BY i
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS fid
+            FROM quoted),
+fields AS (SELECT source_file, line_no, fid, string_agg(piece, ',' ORDER BY i) AS raw
+           FROM grouped GROUP BY 1, 2, 3),
+unquoted AS (SELECT source_file, line_no, fid,
+                    CASE WHEN length(raw) >= 2 AND starts_with(raw, '"') AND ends_with(raw, '"')
+                         THEN substr(raw, 2, length(raw) - 2) ELSE raw END AS v
+             FROM fields),
+header AS (SELECT source_file, fid,
+                  CASE WHEN v IN ('tpep_pickup_datetime', 'lpep_pickup_datetime') THEN 'pickup_datetime'
+                       WHEN v IN ('tpep_dropoff_datetime', 'lpep_dropoff_datetime') THEN 'dropoff_datetime'
+                       ELSE v END AS name
+           FROM unquoted WHERE line_no = 0),
+header_size AS (SELECT source_file, COUNT(*) AS n FROM header GROUP BY 1),
+line_size AS (SELECT source_file, line_no, COUNT(*) AS n FROM unquoted WHERE line_no >= 1 GROUP BY 1, 2),
+line_status AS (SELECT l.source_file, l.line_no,
+                       NULLIF(regexp_extract(regexp_extract(l.source_file, '([^/]*)$', 1), '^(yellow|green)_', 1), '') AS service,
+                       l.n <> h.n AS count_bad
+                FROM line_size l JOIN header_size h USING (source_file)),
+data AS (SELECT d.source_file, d.line_no, d.fid, h.name, NULLIF(d.v, '') AS v
+         FROM unquoted d JOIN header h ON d.source_file = h.source_file AND d.fid = h.fid
+         WHERE d.line_no >= 1 AND h.name IN ({ints}, {dbls}, 'pickup_datetime', 'dropoff_datetime', 'store_and_fwd_flag')),
+typed_fields AS (
+  SELECT source_file, line_no, fid, name,
+         CASE WHEN name IN ({ints}) AND regexp_full_match(v, '{number}')
+                   AND TRY_CAST(v AS DECIMAL(38,18)) = floor(TRY_CAST(v AS DECIMAL(38,18)))
+              THEN TRY_CAST(TRY_CAST(v AS DECIMAL(38,18)) AS BIGINT) END AS int_value,
+         CASE WHEN name IN ({dbls}) AND regexp_full_match(v, '{number}') THEN TRY_CAST(v AS DOUBLE) END AS dbl_value,
+         CASE WHEN name IN ('pickup_datetime', 'dropoff_datetime') AND regexp_full_match(v, '{stamp}')
+              THEN try_strptime(v, '%Y-%m-%d %H:%M:%S') END AS ts_value,
+         CASE WHEN name = 'store_and_fwd_flag' THEN v END AS text_value,
+         CASE WHEN v IS NULL THEN NULL
+              WHEN name IN ({ints}) AND NOT regexp_full_match(v, '{number}') THEN 'not_a_number'
+              WHEN name IN ({ints}) AND TRY_CAST(v AS DECIMAL(38,18)) <> floor(TRY_CAST(v AS DECIMAL(38,18))) THEN 'fraction'
+              WHEN name IN ({dbls}) AND NOT regexp_full_match(v, '{number}') THEN 'not_a_number'
+              WHEN name IN ('pickup_datetime', 'dropoff_datetime')
+                   AND (NOT regexp_full_match(v, '{stamp}') OR try_strptime(v, '%Y-%m-%d %H:%M:%S') IS NULL)
+                   THEN 'bad_timestamp'
+         END AS reason
+  FROM data)"""
+
+
+def _typed_select_sql() -> str:
+    cols = []
+    for c in csv_lines.TYPED_COLUMNS:
+        if c in csv_lines.INTEGER_COLUMNS:
+            src = "int_value"
+        elif c in csv_lines.DOUBLE_COLUMNS:
+            src = "dbl_value"
+        elif c in csv_lines.TIMESTAMP_COLUMNS:
+            src = "ts_value"
+        else:
+            src = "text_value"
+        cols.append(f"MAX(CASE WHEN f.name = '{c}' THEN f.{src} END) AS {c}")
+    return ",\n       ".join(cols)
+
+
+_GOOD_LINES_SQL = """
+first_bad AS (SELECT source_file, line_no, arg_min(name, fid) AS column_name, arg_min(reason, fid) AS reason
+              FROM typed_fields WHERE reason IS NOT NULL GROUP BY 1, 2),
+good AS (SELECT s.source_file, s.line_no, s.service FROM line_status s
+         LEFT JOIN first_bad b USING (source_file, line_no)
+         WHERE NOT s.count_bad AND b.reason IS NULL)"""
+
+CSV_TYPED_SCAN_SQL = f"""
+WITH {_typed_lines_sql().strip()},
+{_GOOD_LINES_SQL.strip()}
+SELECT g.source_file, g.line_no, g.service,
+       {_typed_select_sql()}
+FROM good g LEFT JOIN typed_fields f ON g.source_file = f.source_file AND g.line_no = f.line_no
+GROUP BY g.source_file, g.line_no, g.service
+"""
+
+CSV_BAD_LINE_REPORT_SQL = f"""
+WITH {_typed_lines_sql().strip()},
+{_GOOD_LINES_SQL.strip()}
+SELECT s.source_file, s.line_no,
+       CASE WHEN s.count_bad THEN NULL ELSE b.column_name END AS column_name,
+       CASE WHEN s.count_bad THEN 'field_count' ELSE b.reason END AS reason
+FROM line_status s LEFT JOIN first_bad b USING (source_file, line_no)
+WHERE s.count_bad OR b.reason IS NOT NULL
+"""
+
+INGEST_YELLOW_CSV_SQL = f"""
+WITH typed AS ({CSV_TYPED_SCAN_SQL.strip()})
+SELECT {", ".join(("pickup_datetime AS tpep_pickup_datetime" if c == "tpep_pickup_datetime" else
+                   "dropoff_datetime AS tpep_dropoff_datetime" if c == "tpep_dropoff_datetime" else c)
+                  for c in YELLOW_COLUMNS)},
+       source_file, line_no - 1 AS index
+FROM typed WHERE service = 'yellow'
+"""
