@@ -133,16 +133,9 @@ def ingest_yellow_csv(spark: SparkSession, base_dir: str, warehouse: str | None
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def _typed_lines_sql() -> str:
-    """CTEs ending in ``typed_fields`` (one row per data field with a known column:
-    source_file, line_no, fid, name, int_value, dbl_value, ts_value, text_value, reason)
-    and ``line_status`` (one row per data line: source_file, line_no, service,
-    count_bad). Fields split at commas with an even number of quotes before them."""
-    ints = ", ".join(f"'{c}'" for c in csv_lines.INTEGER_COLUMNS)
-    dbls = ", ".join(f"'{c}'" for c in csv_lines.DOUBLE_COLUMNS)
-    number = r"[+-]?(\d+\.?\d*|\.\d+)"
-    stamp = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
-    return f"""
+# CTEs ending in ``fields``: every line's raw fields (quotes still on) with their
+# 0-based position; a comma splits when an even number of quotes precedes it.
+_FIELDS_SQL = """
 lines AS (SELECT DISTINCT source_file, line_no, line FROM trip_csv_lines),
 pieces AS (SELECT source_file, line_no, unnest(string_split(line, ',')) AS piece,
                   unnest(generate_series(1, len(string_split(line, ',')))) AS i FROM lines),
@@ -154,7 +147,20 @@ grouped AS (SELECT *, COALESCE(SUM(CASE WHEN cq % 2 = 0 THEN 1 ELSE 0 END)
                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS fid
             FROM quoted),
 fields AS (SELECT source_file, line_no, fid, string_agg(piece, ',' ORDER BY i) AS raw
-           FROM grouped GROUP BY 1, 2, 3),
+           FROM grouped GROUP BY 1, 2, 3)"""
+
+
+def _typed_lines_sql() -> str:
+    """CTEs ending in ``typed_fields`` (one row per data field with a known column:
+    source_file, line_no, fid, name, int_value, dbl_value, ts_value, text_value, reason)
+    and ``line_status`` (one row per data line: source_file, line_no, service,
+    count_bad). Fields split at commas with an even number of quotes before them."""
+    ints = ", ".join(f"'{c}'" for c in csv_lines.INTEGER_COLUMNS)
+    dbls = ", ".join(f"'{c}'" for c in csv_lines.DOUBLE_COLUMNS)
+    number = r"[+-]?(\d+\.?\d*|\.\d+)"
+    stamp = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+    return f"""
+{_FIELDS_SQL.strip()},
 unquoted AS (SELECT source_file, line_no, fid,
                     CASE WHEN length(raw) >= 2 AND starts_with(raw, '"') AND ends_with(raw, '"')
                          THEN substr(raw, 2, length(raw) - 2) ELSE raw END AS v
@@ -242,3 +248,71 @@ SELECT {", ".join(("pickup_datetime AS tpep_pickup_datetime" if c == "tpep_picku
        source_file, line_no - 1 AS index
 FROM typed WHERE service = 'yellow'
 """
+
+
+def _positional_sql(strict: bool) -> str:
+    """Reference SQL for the positional readings (strict, or ignoring extra values)."""
+    from meterline.sources.trips import GREEN_COLUMNS
+
+    types = csv_lines.STRICT_TYPES if strict else csv_lines.EXTERNAL_TYPES
+    number_type = "DOUBLE" if strict else "DECIMAL(38,9)"
+
+    def common(c: str) -> str:
+        return c[5:] if c[:5] in ("tpep_", "lpep_") else c
+
+    layout = ", ".join([f"('yellow', {i}, '{common(c)}')" for i, c in enumerate(YELLOW_COLUMNS)]
+                       + [f"('green', {i}, '{common(c)}')" for i, c in enumerate(GREEN_COLUMNS)])
+    kinds = {c: types.get(c, "timestamp" if c in csv_lines.TIMESTAMP_COLUMNS else "number")
+             for c in csv_lines.TYPED_COLUMNS}
+    sql_type = {"text": "VARCHAR", "int": "INTEGER", "bigint": "BIGINT", "number": number_type,
+                "timestamp": "TIMESTAMP"}
+    number = r"[+-]?(\d+\.?\d*|\.\d+)"
+    integer = r"[+-]?\d+"
+    stamp = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+
+    def value(kind: str) -> str:
+        if kind == "text":
+            return "t"
+        if kind in ("int", "bigint"):
+            return f"CASE WHEN regexp_full_match(t, '{integer}') THEN TRY_CAST(t AS {sql_type[kind]}) END"
+        if kind == "timestamp":
+            return f"CASE WHEN regexp_full_match(t, '{stamp}') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END"
+        return f"CASE WHEN regexp_full_match(t, '{number}') THEN TRY_CAST(t AS {number_type}) END"
+
+    text = ("CASE WHEN raw = '\"\"' THEN '' ELSE NULLIF(CASE WHEN length(raw) >= 2 AND starts_with(raw, '\"') "
+            "AND ends_with(raw, '\"') THEN substr(raw, 2, length(raw) - 2) ELSE raw END, '') END") if strict else (
+            "NULLIF(CASE WHEN length(raw) >= 2 AND starts_with(raw, '\"') AND ends_with(raw, '\"') "
+            "THEN substr(raw, 2, length(raw) - 2) ELSE raw END, '')")
+    width_bad = "n <> width" if strict else "n < width"
+    pivots = ",\n       ".join(
+        f"CAST(MAX(CASE WHEN v.name = '{c}' THEN v.value_{kinds[c]} END) AS {sql_type[kinds[c]]}) AS {c}"
+        for c in csv_lines.TYPED_COLUMNS)
+    value_cols = ", ".join(f"{value(k)} AS value_{k}" for k in sorted(set(kinds.values())))
+    failed = " OR ".join(f"(kind = '{k}' AND t IS NOT NULL AND value_{k} IS NULL)"
+                         for k in sorted(set(kinds.values())) if k != "text")
+    kind_case = " ".join(f"WHEN '{c}' THEN '{k}'" for c, k in kinds.items())
+    return f"""
+WITH {_FIELDS_SQL.strip()},
+layout(service, fid, name) AS (VALUES {layout}),
+data_lines AS (SELECT source_file, line_no,
+                      NULLIF(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1), '^(yellow|green)_', 1), '') AS service,
+                      COUNT(*) AS n FROM fields WHERE line_no >= 1 GROUP BY 1, 2),
+widths AS (SELECT *, CASE WHEN service = 'yellow' THEN {len(YELLOW_COLUMNS)} ELSE 20 END AS width FROM data_lines),
+texts AS (SELECT f.source_file, f.line_no, l.name, CASE l.name {kind_case} END AS kind, {text} AS t
+          FROM fields f JOIN widths w USING (source_file, line_no)
+          JOIN layout l ON l.service = COALESCE(w.service, 'green') AND l.fid = f.fid
+          WHERE f.line_no >= 1),
+v AS (SELECT *, {value_cols} FROM texts),
+bad_lines AS (SELECT source_file, line_no FROM widths WHERE {width_bad}
+              UNION SELECT source_file, line_no FROM v WHERE {failed}),
+rejected AS (SELECT DISTINCT source_file FROM bad_lines)
+SELECT w.source_file, w.line_no, w.service,
+       {pivots}
+FROM widths w LEFT JOIN v ON w.source_file = v.source_file AND w.line_no = v.line_no
+WHERE w.source_file NOT IN (SELECT source_file FROM rejected)
+GROUP BY w.source_file, w.line_no, w.service
+"""
+
+
+CSV_STRICT_SCAN_SQL = _positional_sql(strict=True)
+CSV_EXTERNAL_TABLE_SQL = _positional_sql(strict=False)

@@ -27,7 +27,8 @@ CASES = [
     (loads, "load_row_counts"), (loads, "zone_lookup_load"),
     (csv_reports, "file_preview"), (csv_reports, "raw_landing"),
     (csv_reports, "csv_typed_scan"), (csv_reports, "csv_bad_line_report"),
-    (csv_reports, "ingest_yellow_csv"),
+    (csv_reports, "ingest_yellow_csv"), (csv_reports, "csv_strict_scan"),
+    (csv_reports, "csv_external_table"),
     (products, "brand_avg_price"), (products, "products_json_export"),
     (products, "feed_parse_report"), (products, "product_records_flat"),
     (products, "product_price_history"), (trip_reports, "table_profile"),
