@@ -166,12 +166,13 @@ def monthly_loads_in_order(spark: SparkSession, base_dir: str, warehouse: str |
     leave; per-month counts go to ``<warehouse>/<service>_load_log``.
     """
     warehouse = warehouse or run_folder(spark, "monthly-loads")
+    schema = target_schema(read_trips(spark, base_dir, service), service, "hex")
+    create_table_if_absent(spark, f"{warehouse}/{service}_tripdata", schema)
     counts = [load_month_relational(spark, base_dir, warehouse, service, y, m)
               for y, m in months_present(spark, base_dir, service)]
     log_schema = "file string, rows_read bigint, rows_inserted bigint"
     spark.createDataFrame([(c["file"], c["rows_read"], c["rows_inserted"]) for c in counts],
                           log_schema).write.mode("overwrite").parquet(f"{warehouse}/{service}_load_log")
-    schema = target_schema(read_trips(spark, base_dir, service), service, "hex")
     return read_target(spark, f"{warehouse}/{service}_tripdata", schema)
 
 

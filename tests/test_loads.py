@@ -144,3 +144,10 @@ def test_warehouse_target_is_pruned_by_partition(spark, workdir):
     from tests.test_plans import plan_text
     assert "PartitionFilters: [isnotnull(pickup_date" in plan_text(pruned)
     assert pruned.count() == 1
+
+
+def test_empty_trip_table_loads_nothing(spark, workdir):
+    base = f"{workdir}/tables"
+    write_yellow(spark, base, [])
+    assert loads.monthly_loads_in_order(spark, base, f"{workdir}/wh1").count() == 0
+    assert loads.backfill_months(spark, base, f"{workdir}/wh2").count() == 0
