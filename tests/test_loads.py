@@ -151,3 +151,20 @@ def test_empty_trip_table_loads_nothing(spark, workdir):
     write_yellow(spark, base, [])
     assert loads.monthly_loads_in_order(spark, base, f"{workdir}/wh1").count() == 0
     assert loads.backfill_months(spark, base, f"{workdir}/wh2").count() == 0
+
+
+def test_green_backfill_matches_sql(spark, sf001, workdir):
+    from meterline.plans.oracle_views import FILE_MONTH_SQL, hex_key_sql
+    from meterline.sources.trips import GREEN_COLUMNS
+    from tests.helpers import assert_matches_sql
+
+    cols = ", ".join(GREEN_COLUMNS)
+    sql = f"""
+    WITH k AS (SELECT {hex_key_sql('lpep_')} AS unique_row_id,
+                      regexp_replace(source_file, '\\.gz$', '') AS filename, {cols},
+                      {FILE_MONTH_SQL} AS fm FROM green_trips),
+    f AS (SELECT *, MIN(fm) OVER (PARTITION BY unique_row_id) AS first_fm FROM k)
+    SELECT unique_row_id, filename, {cols} FROM f WHERE fm = first_fm
+    """
+    got = loads.backfill_months(spark, sf001, f"{workdir}/wh", service="green")
+    assert_matches_sql(got, sf001, sql)
