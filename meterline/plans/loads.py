@@ -15,6 +15,7 @@ target at a time is assumed, as with any plain file table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -136,14 +137,14 @@ def load_month_relational(spark: SparkSession, base_dir: str, warehouse: str,
     staging = f"{warehouse}/{service}_tripdata_staging"
     schema = target_schema(rows, service, "hex")
     create_table_if_absent(spark, target, schema)
-    read_obs = Observation(f"read_{service}_{year}_{month}")
+    read_obs = Observation(f"read_{service}_{year}_{month}_{uuid.uuid4().hex[:8]}")
     (keyed_rows(spread(rows), service, "hex").drop("source_file")
      .observe(read_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging))
     staged = read_target(spark, staging, schema)
     known = pruned_target(spark, staged, read_target(spark, target, schema), service,
                           by_partition=False)
     new = insert_only_new(staged, known, "unique_row_id")
-    seen = Observation(f"{service}_{year}_{month}")
+    seen = Observation(f"merge_{service}_{year}_{month}_{uuid.uuid4().hex[:8]}")
     (new.observe(seen, F.count(F.lit(1)).alias("inserted"))
      .sortWithinPartitions(pickup_col(service))
      .write.mode("append").parquet(target))
@@ -274,9 +275,9 @@ def load_month_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
     staged = snapshot.withColumn("pickup_date", F.to_date(pickup_col(service)))
     known = pruned_target(spark, staged, read_target(spark, target, schema), service)
     new = insert_only_new(staged, known, "unique_row_id")
-    seen = Observation(f"wh_{service}_{year}_{month}")
-    (new.observe(seen, F.count(F.lit(1)).alias("inserted"))
-     .hint("rebalance", "pickup_date")
+    seen = Observation(f"wh_{service}_{year}_{month}_{uuid.uuid4().hex[:8]}")
+    (new.hint("rebalance", "pickup_date")
+     .observe(seen, F.count(F.lit(1)).alias("inserted"))
      .write.mode("append").partitionBy("pickup_date").parquet(target))
     return {"file": monthly_file_name(service, year, month), "rows_inserted": seen.get["inserted"]}
 

@@ -168,3 +168,21 @@ def test_green_backfill_matches_sql(spark, sf001, workdir):
     """
     got = loads.backfill_months(spark, sf001, f"{workdir}/wh", service="green")
     assert_matches_sql(got, sf001, sql)
+
+
+def test_green_warehouse_month_matches_sql(spark, sf001, workdir):
+    from meterline.plans.oracle_views import FILE_MONTH_SQL, binary_key_sql
+    from tests.helpers import duckdb_query
+
+    wh = f"{workdir}/wh"
+    loads.backfill_warehouse(spark, sf001, wh, "green", last="2024-01")
+    out = loads.load_month_warehouse(spark, sf001, wh, "green", 2024, 2)
+    sql = f"""
+    WITH k AS (SELECT {binary_key_sql('lpep_')} AS k, {FILE_MONTH_SQL} AS fm FROM green_trips)
+    SELECT COUNT(*) FROM k WHERE fm = '2024-02'
+      AND k NOT IN (SELECT k FROM k WHERE fm < '2024-02')
+    """
+    (expected,), = duckdb_query(sf001, sql)[1]
+    assert out["rows_inserted"] == expected
+    again = loads.load_month_warehouse(spark, sf001, wh, "green", 2024, 2)
+    assert again["rows_inserted"] == 0
