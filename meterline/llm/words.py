@@ -12,11 +12,13 @@ time, and only a word longer than that needs more.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 BLOCK = 1 << 19
 BASE = 0x9E3779B97F4A7C15 | 3
@@ -176,3 +178,23 @@ def covered(n: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     np.add.at(change, starts, 1)
     np.subtract.at(change, ends, 1)
     return np.cumsum(change[:-1]) > 0
+
+
+def add_columns(docs: DataFrame, fields: str, compute: Callable[[pa.Array], list[pa.Array]],
+                keep: list[str] | None = None, text: str = "text") -> DataFrame:
+    """Add ``fields`` to the rows of ``docs``, computed from whole texts on the executors.
+
+    ``compute`` gets a text column and returns one array for each field. ``keep`` names the
+    columns that go along (all by default); a column named like a new field is replaced.
+    """
+    new = StructType.fromDDL(fields)
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
+    rows = docs.select(*dict.fromkeys([*kept, text]))
+    schema = StructType([*[rows.schema[c] for c in kept], *new])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in kept], *compute(batch.column(text))], [*kept, *new.names])
+
+    return rows.mapInArrow(run, schema)
