@@ -106,10 +106,14 @@ class Vocabulary:
                     for i in ([self.special[part]] if part in self.special else self.encode(part, lexicon) if part else [])]
         out: list[int] = []
         for word in self.find(text):
-            word = word.encode()
-            out += (lexicon.get(word) if lexicon else None) or self.merge(word)
+            out += self.encode_word(word, lexicon)
         return out
 
+    def encode_word(self, word: str, lexicon: Lexicon | None = None) -> list[int]:
+        """Ids of a single word with the space before it."""
+        data = word.encode()
+        return (lexicon.get(data) if lexicon else None) or self.merge(data)
+
 
 class Strings:
     """A list of byte strings that can be joined by number, many at a time."""
@@ -134,7 +138,8 @@ def _coder(vocabulary: str, lexicon: str | None) -> tuple[Vocabulary, PieceEncod
     """Kept between the tasks of a worker process, with the pieces it has met."""
     own = Vocabulary(vocabulary)
     words = Lexicon(SparkFiles.get(lexicon)) if lexicon else None
-    return own, PieceEncoder(lambda text: own.encode(text, words), list(own.special))
+    return own, PieceEncoder(lambda text: own.encode(text, words), lambda word: own.encode_word(word, words),
+                             list(own.special), limit=400_000)
 
 
 def read_vocabulary(path: str | None = None) -> str:

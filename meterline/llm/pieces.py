@@ -23,12 +23,14 @@ class PieceEncoder:
     """Encodes texts with ``encode``, which gives the ids of any string by itself.
 
     ``special`` strings have ids of their own and may stand anywhere, so texts with one,
-    and those that can't be cut at every space, go to ``encode`` whole.
+    and those that can't be cut at every space, go to ``encode`` whole. ``encode_word`` gives
+    the ids of a space and letters after it, which is one word to the tokenizer.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], special: list[str], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], list[int]], encode_word: Callable[[str], list[int]],
+                 special: list[str], limit: int = 700_000):
         self.encode, self.special = encode, special
-        self.pieces = _Pieces(encode, limit)
+        self.pieces = _Pieces(encode, encode_word, limit)
 
     def packed(self, text: str) -> bytes:
         """The ids as consecutive unsigned 32-bit integers."""
@@ -46,12 +48,14 @@ class PieceEncoder:
 
 
 class _Pieces(dict):
-    def __init__(self, encode: Callable[[str], list[int]], limit: int):
+    def __init__(self, encode: Callable[[str], list[int]], encode_word: Callable[[str], list[int]], limit: int):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.encode_word, self.limit = encode, encode_word, limit
 
     def __missing__(self, piece: str) -> bytes:
-        if len(piece) > 1 and piece[-1] in ".,;" and piece[-2].isalpha():
+        if piece.isalpha():
+            ids = array("I", self.encode_word(" " + piece)).tobytes()
+        elif len(piece) > 1 and piece[-1] in ".,;" and piece[-2].isalpha():
             # Punctuation after a letter starts a token of its own.
             ids = self[piece[:-1]] + array("I", self.encode(piece[-1])).tobytes()
         else:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterline.llm import rans
-from meterline.llm.bpe import read_vocabulary
+from meterline.llm.bpe import byte_letters, read_vocabulary
 from meterline.llm.pieces import PieceEncoder
 from meterline.llm.words import add_columns
 from meterline.operators.broadcast import broadcast_if_small
@@ -39,7 +39,9 @@ def _encoder(vocabulary: str) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
-    return PieceEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids, special)
+    letter, merge = byte_letters().__getitem__, tokenizer.model.tokenize
+    return PieceEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+                        lambda word: [t.id for t in merge("".join(map(letter, word.encode())))], special)
 
 
 def _pack(vocabulary: str) -> str:
@@ -86,8 +88,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         if keys:
             yield row()
 
-    encoded = add_columns(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "ids binary", encode, ["doc_id"])
-    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    # Texts are dealt out before they are encoded: finding the ranges reads the rows once more.
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
+    (add_columns(ordered, "ids binary", encode, ["doc_id"]).sortWithinPartitions("doc_id", "ids")
      .mapInArrow(segments, "part int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, data binary")
      .write.parquet(folder))
 
