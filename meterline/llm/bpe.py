@@ -72,13 +72,15 @@ class Vocabulary:
         if len(parts) > 64:
             return [self.ids[p] for p in self._merge_long(parts)]
         ranks, never = self.ranks.get, len(self.ranks)
-        while len(parts) > 1:
-            options = [ranks(pair, never) for pair in zip(parts, parts[1:])]
-            best = min(options)
-            if best == never:
-                break
+        options = [ranks(pair, never) for pair in zip(parts, parts[1:])]
+        while options and (best := min(options)) < never:
             i = options.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del options[i]
+            if i:
+                options[i - 1] = ranks((parts[i - 1], parts[i]), never)
+            if i < len(options):
+                options[i] = ranks((parts[i], parts[i + 1]), never)
         return [self.ids[p] for p in parts]
 
     def _merge_long(self, parts: list[str]) -> list[str]:
@@ -132,6 +134,12 @@ class Strings:
             out.append(self.data[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes())
         return b"".join(out)
 
+    def join_each(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The same for consecutive lists of ids that begin and end at ``ends``."""
+        data = self.join(ids)
+        places = np.concatenate(([0], np.cumsum(self.sizes[ids])))[ends].tolist()
+        return [data[a:b] for a, b in zip(places, places[1:])]
+
 
 @lru_cache(maxsize=1)
 def _coder(vocabulary: str, lexicon: str | None) -> tuple[Vocabulary, PieceEncoder]:
@@ -179,7 +187,7 @@ def frequent_words(docs: DataFrame, most: int) -> list[str]:
     return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
-def share_lexicon(docs: DataFrame, vocabulary: str, most: int = 50_000) -> str:
+def share_lexicon(docs: DataFrame, vocabulary: str, most: int = 100_000) -> str:
     """Compile the corpus' frequent words and hand the file to all executors; its name."""
     own, spark = Vocabulary(vocabulary), docs.sparkSession
     data = build({w.encode(): own.merge(w.encode()) for w in frequent_words(docs, most)})
@@ -229,9 +237,8 @@ def encoding_report(spark: SparkSession, base_dir: str, vocabulary_file: str | N
     def both_ways(column: pa.Array) -> list[pa.Array]:
         own, encoder = _coder(shared.value, lexicon)
         ids, ends = encoder.column(column)
-        each = [ids[a:b] for a, b in zip(ends, ends[1:])]
-        return [pa.array(np.diff(ends).astype(np.int64)),
-                pa.array([digest(own.numbers.join(x)[:-1]) for x in each], pa.string()),
-                pa.array([digest(own.tokens.join(x).decode("utf-8", "replace").encode()) for x in each], pa.string())]
+        numbers, texts = own.numbers.join_each(ids, ends), own.tokens.join_each(ids, ends)
+        return [pa.array(np.diff(ends).astype(np.int64)), pa.array([digest(x[:-1]) for x in numbers], pa.string()),
+                pa.array([digest(x.decode("utf-8", "replace").encode()) for x in texts], pa.string())]
 
     return add_columns(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", both_ways, ["doc_id"])

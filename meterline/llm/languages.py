@@ -105,6 +105,8 @@ def fit_languages(labelled: DataFrame, max_texts: int = 3000, max_entries: int =
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     per_lang = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(per_lang)
+    if not languages:
+        return LanguageModel([], [])
     share = min(1.0, max_texts / max(1, sum(per_lang.values())))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     counts = (chosen.mapInArrow(_counted(languages), "kind int, hash long, lang int, n long")

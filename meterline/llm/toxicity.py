@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.languages import held_out
-from meterline.llm.words import BYTE_VALUES, LETTERS_FOLDED, add_columns, slices, window_hashes, words_of
+from meterline.llm.words import LETTERS_FOLDED, add_columns, slices, window_hashes, words_of
 from meterline.session import run_folder
 from meterline.sources.tables import read_table
 
@@ -33,7 +33,7 @@ class Sentences:
     """The features of some texts with the sentence and the text that each stands in."""
 
     def __init__(self, column: pa.Array):
-        words = words_of(pc.utf8_lower(column.fill_null("")), LETTERS_FOLDED)
+        words = words_of(column, LETTERS_FOLDED)
         ends = np.flatnonzero(ENDS[words.data])
         text = words.text_of_word()
         # Sentences are numbered by their first words, so none is empty or spans two texts.
@@ -42,9 +42,10 @@ class Sentences:
         new[1:] = (part[1:] != part[:-1]) | (text[1:] != text[:-1])
         sentence = np.cumsum(new) - 1
         features, owners = [words.hashes], [sentence]
+        letters = LETTERS_FOLDED.values()[words.data]
         for n in STEMS:
             long = np.flatnonzero(words.ends - words.starts >= n)
-            features.append(window_hashes(BYTE_VALUES[words.data], n)[words.starts[long]] if len(long) else words.hashes[:0])
+            features.append(window_hashes(letters, n)[words.starts[long]] if len(long) else words.hashes[:0])
             owners.append(sentence[long])
         self.features, self.sentence = np.concatenate(features), np.concatenate(owners)
         self.text, self.words = text[new], words
