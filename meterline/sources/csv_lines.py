@@ -29,7 +29,8 @@ from meterline.sources.trips import GREEN_COLUMNS, YELLOW_COLUMNS, file_name
 # A comma outside double quotes has an even number of quotes before it. Java patterns
 # cannot look behind without bound, so lines are split reversed, where the same comma
 # has an even number of quotes after it.
-FIELD_SPLIT_REVERSED = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# The possessive quantifiers keep matching from recursing once for each quoted piece.
+FIELD_SPLIT_REVERSED = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 PLAIN_INTEGER = r"^[+-]?\d+$"
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -150,7 +151,8 @@ def checked_by_header(lines: DataFrame) -> DataFrame:
             whole = num == F.floor(num)
             values.append(F.when(whole, F.floor(num).try_cast("bigint")).alias(n))
             reasons.append(F.when(raw.isNull(), None).when(num.isNull(), "not_a_number")
-                           .when(~whole, "fraction").alias(f"_why_{n}"))
+                           .when(~whole, "fraction")
+                           .when(F.floor(num).try_cast("bigint").isNull(), "not_a_number").alias(f"_why_{n}"))
         elif n in DOUBLE_COLUMNS or n in TIMESTAMP_COLUMNS:
             why = "bad_timestamp" if n in TIMESTAMP_COLUMNS else "not_a_number"
             values.append(num.alias(n))

@@ -5,6 +5,7 @@ import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterline.sources import csv_lines
 from meterline.sources.trips import GREEN_COLUMNS, YELLOW_COLUMNS
@@ -193,3 +194,10 @@ def test_yellow_ingest_equals_typed_yellow_lines(spark, data_root, workdir):
     assert rejects.where(F.col("reason").isNull()).count() == 0
     report = {r.source_file: r.rows for r in spark.read.parquet(f"{workdir}/wh/yellow_csv_load_report").collect()}
     assert report[None] == len(want)
+
+
+def test_line_with_many_quoted_pieces_splits(spark):
+    line = "1," + '"a"' * 60_000 + ",2"
+    fields = spark.createDataFrame([(line,)], "line string").select(
+        csv_lines.split_fields(F.col("line")).alias("f")).first().f
+    assert [len(f) for f in fields] == [1, 180_000, 1]
