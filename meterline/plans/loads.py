@@ -294,6 +294,10 @@ def day_runs(days: list) -> list[tuple]:
     return runs
 
 
+# Pickup-time ranges in one filter; each is a term of a single expression.
+MAX_RANGES = 64
+
+
 def _wall(d) -> F.Column:
     return F.lit(d.strftime("%Y-%m-%d 00:00:00")).cast("timestamp_ntz")
 
@@ -302,32 +306,32 @@ def pruned_target(spark: SparkSession, batch: DataFrame, target: DataFrame, serv
                   by_partition: bool = True) -> DataFrame:
     """The part of a target that can hold a batch row's fingerprint.
 
-    When every batch row has a pickup and a dropoff, a row with the same key has the
-    same pickup text (the key text has fixed-width timestamps; only a missing timestamp
-    lets the concatenation shift), so only target rows picked up on the batch's pickup
-    days can match. With ``by_partition`` the target is partitioned by ``pickup_date``
-    and the other partitions are pruned; otherwise the days become pickup-time ranges
-    pushed to the Parquet scan, where row groups outside them are skipped (the loads
-    write each append sorted by pickup, so row groups cover narrow time ranges). The
-    batch's distinct pickup days (bounded by the calendar, not by the rows) are the only
-    values brought to the driver. With a missing timestamp in the batch the whole
-    target is used.
+    A batch row with a pickup and a dropoff shares its key only with rows of the same
+    pickup text (the key text has fixed-width timestamps; only a missing timestamp lets
+    the concatenation shift), so only target rows picked up on the batch's pickup days can
+    match. A row that lacks a timestamp can match only rows that lack one too; those are
+    kept when the batch has any. With ``by_partition`` the target is partitioned by
+    ``pickup_date`` and other partitions are pruned; otherwise the days become pickup-time
+    ranges pushed to the Parquet scan (the loads write each append sorted by pickup, so row
+    groups cover narrow time ranges). Many scattered days are joined into at most
+    ``MAX_RANGES`` ranges, which may cover days between them. The batch's distinct pickup
+    days (bounded by the calendar, not by the rows) are all that reaches the driver.
     """
     pickup, dropoff = F.col(pickup_col(service)), F.col(dropoff_col(service))
     summary = batch.agg(F.count_if(pickup.isNull() | dropoff.isNull()).alias("missing"),
                         F.collect_set(F.to_date(pickup)).alias("days")).first()
-    if summary.missing > 0:
-        return target
     days = summary.days
     if by_partition:
-        return target.where(F.col("pickup_date").isin(days))
-    if not days:
-        return target.where(F.lit(False))
-    cond = None
-    for lo, hi in day_runs(days):
-        term = (pickup >= _wall(lo)) & (pickup < _wall(hi))
-        cond = term if cond is None else cond | term
-    return target.where(cond)
+        wanted = F.col("pickup_date").isin(days) if days else F.lit(False)
+    else:
+        wanted, runs = F.lit(False), day_runs(days) if days else []
+        step = max(1, -(-len(runs) // MAX_RANGES))
+        for k in range(0, len(runs), step):
+            lo, hi = runs[k][0], runs[min(k + step, len(runs)) - 1][1]
+            wanted = wanted | ((pickup >= _wall(lo)) & (pickup < _wall(hi)))
+    if summary.missing > 0:
+        wanted = wanted | pickup.isNull() | dropoff.isNull()
+    return target.where(wanted)
 
 
 def trips_by_pickup_day(spark: SparkSession, base_dir: str, warehouse: str | None = None,

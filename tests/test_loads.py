@@ -186,3 +186,12 @@ def test_green_warehouse_month_matches_sql(spark, sf001, workdir):
     assert out["rows_inserted"] == expected
     again = loads.load_month_warehouse(spark, sf001, wh, "green", 2024, 2)
     assert again["rows_inserted"] == 0
+
+
+def test_pruning_holds_for_many_scattered_days_and_missing_timestamps(spark):
+    schema = "id long, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz"
+    at = lambda n: dt.datetime(2005, 1, 1, 9) + dt.timedelta(days=n)
+    batch = spark.createDataFrame([(n, at(2 * n), at(2 * n)) for n in range(5000)] + [(-1, None, at(0))], schema)
+    rows = [(1, at(0), at(0)), (2, at(9998), at(9998)), (3, None, at(5)), (4, at(-400), None), (5, at(-400), at(-400))]
+    kept = loads.pruned_target(spark, batch, spark.createDataFrame(rows, schema), "yellow", by_partition=False)
+    assert sorted(r.id for r in kept.collect()) == [1, 2, 3, 4]
