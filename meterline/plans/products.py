@@ -1,11 +1,10 @@
 """Product feeds: downloaded JSON documents ``{"products": [...], ...}``.
 
-Bodies are parsed once into Spark's VARIANT type (``try_parse_json``: invalid JSON gives
-NULL instead of failing the job) and the products array is exploded with its position.
-VARIANT keeps the difference between an absent key (SQL NULL from ``variant_get``) and
-a JSON null (a variant null), which the exports need: an absent key reads as the text
-``N/A`` while a JSON null stays NULL. Prices are read as exact decimals straight from
-the JSON text, quoted numbers included.
+Only bodies that are valid JSON count (invalid ones never fail a job). The products array
+is exploded with its position, and each product becomes a map from key to text. The map
+keeps an absent key (no entry), which the exports show as ``N/A``, apart from a JSON null
+(an entry holding NULL). Numbers keep their spelling, and prices are read as exact
+decimals from it, quoted numbers included.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.json_text import as_double, as_whole, has_member, is_json, members, read_json
 from meterline.functions.money import cents
 from meterline.operators.parallelism import spread
 from meterline.session import run_folder
@@ -23,46 +23,25 @@ ABSENT = "N/A"
 DEFAULT_KEYS = ("brand", "price")
 
 
-def _path(key: str) -> str:
-    return "$['" + key.replace("'", "\\'") + "']"
-
-
-def member(v: Column, key: str) -> Column:
-    """The member ``key`` of a JSON object as a variant (SQL NULL when absent)."""
-    return F.variant_get(v, _path(key), "variant")
-
-
-def member_as(v: Column, key: str, type_name: str) -> Column:
-    """The member ``key`` cast to ``type_name``; NULL when absent, null or not castable."""
-    return F.try_variant_get(v, _path(key), type_name)
-
-
 def parsed_feeds(feeds: DataFrame) -> DataFrame:
-    """Feeds with the parsed body ``_doc`` (NULL when not valid JSON) and the products
-    array ``_products`` (NULL when there is no products array at the top level)."""
-    doc = F.try_parse_json(F.col("body"))
-    return (spread(feeds).withColumn("_doc", doc)
-            .withColumn("_products", F.try_variant_get(F.col("_doc"), "$.products", "array<variant>")))
+    """Feeds with ``_products``, the JSON text of each element of the products array (NULL
+    when the body is not valid JSON or has no such array at the top level)."""
+    products = read_json(F.col("body"), "struct<products: array<string>>")["products"]
+    return spread(feeds).withColumn("_products", products)
 
 
 def product_elements(feeds: DataFrame) -> DataFrame:
     """One row per element of every parsed feed's products array: feed_id, fetched_at,
-    position (0-based) and the element ``_p`` as a variant."""
-    parsed = parsed_feeds(feeds).where(F.col("_products").isNotNull())
-    return parsed.select("feed_id", "fetched_at",
-                         F.posexplode("_products").alias("position", "_p"))
-
-
-def value_text(v: Column) -> Column:
-    """A JSON value as text: a string without quotes, a number as its decimal text,
-    NULL for JSON null."""
-    return F.try_variant_get(v, "$", "string")
+    position (0-based) and the element's members ``_p`` as a map (NULL when it is no
+    object)."""
+    return (parsed_feeds(feeds)
+            .select("feed_id", "fetched_at", F.posexplode("_products").alias("position", "_text"))
+            .select("feed_id", "fetched_at", "position", members(F.col("_text")).alias("_p")))
 
 
 def kept_value(p: Column, key: str) -> Column:
-    """The text of member ``key``, or 'N/A' when the element lacks the key."""
-    m = member(p, key)
-    return F.when(m.isNull(), F.lit(ABSENT)).otherwise(value_text(m))
+    """The text of member ``key`` (NULL for a JSON null), or 'N/A' when the key is absent."""
+    return F.when(has_member(p, key), p[key]).otherwise(F.lit(ABSENT))
 
 
 def _feeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,24 +50,10 @@ def _feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def products_projected(spark: SparkSession, base_dir: str,
                        keys: tuple[str, ...] = DEFAULT_KEYS) -> DataFrame:
-    """feed_id, position and, per kept key, its JSON text or 'N/A' when absent.
-
-    Here each product is taken as its own JSON text and read into a string map, which
-    renders numbers the way they are written (59.0 stays '59.0'); an element that is
-    not an object has no keys. The map keeps absent keys (no entry) apart from JSON
-    nulls (an entry holding NULL).
-    """
-    feeds = _feeds(spark, base_dir)
-    products = F.from_json(F.col("body"), "struct<products: array<string>>")["products"]
-    elems = feeds.select("feed_id", F.posexplode(products).alias("position", "_text"))
-    fields = F.from_json(F.col("_text"), "map<string,string>")
-
-    def kept(k: str) -> Column:
-        present = F.coalesce(F.map_contains_key(fields, F.lit(k)), F.lit(False))
-        return F.when(present, fields[k]).otherwise(F.lit(ABSENT))
-
-    return elems.select("feed_id", F.col("position").cast("int").alias("position"),
-                        *[kept(k).alias(k) for k in keys])
+    """feed_id, position and, per kept key, its JSON text or 'N/A' when absent. An element
+    that is not an object has no keys."""
+    return product_elements(_feeds(spark, base_dir)).select(
+        "feed_id", "position", *[kept_value(F.col("_p"), k).alias(k) for k in keys])
 
 
 def brand_avg_price_of(elements: DataFrame) -> DataFrame:
@@ -96,7 +61,7 @@ def brand_avg_price_of(elements: DataFrame) -> DataFrame:
     rounded half up to cents, highest first, NULL means last."""
     p = F.col("_p")
     brand = kept_value(p, "brand")
-    price = member_as(p, "price", "decimal(28,10)")
+    price = p["price"].try_cast("decimal(28,10)")
     return (elements.groupBy(brand.alias("brand"))
             .agg(cents(F.avg(price)).alias("avg_price"))
             .orderBy(F.desc_nulls_last("avg_price"), F.asc_nulls_first("brand")))
@@ -124,21 +89,21 @@ def product_records_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every product of every parsed feed as one typed row."""
     elems = product_elements(_feeds(spark, base_dir))
     p = F.col("_p")
-    dims = member(p, "dimensions")
+    dims = members(p["dimensions"])
     return elems.select(
-        "feed_id", "fetched_at", F.col("position").cast("int").alias("position"),
-        member_as(p, "id", "bigint").alias("product_id"),
-        member_as(p, "title", "string").alias("title"),
-        member_as(p, "category", "string").alias("category"),
-        member_as(p, "brand", "string").alias("brand"),
-        member_as(p, "price", "double").alias("price"),
-        member_as(p, "stock", "bigint").alias("stock"),
-        member_as(p, "rating", "double").alias("rating"),
-        F.coalesce(member_as(p, "tags", "array<string>"),
+        "feed_id", "fetched_at", "position",
+        as_whole(p["id"]).alias("product_id"),
+        p["title"].alias("title"),
+        p["category"].alias("category"),
+        p["brand"].alias("brand"),
+        as_double(p["price"]).alias("price"),
+        as_whole(p["stock"]).alias("stock"),
+        as_double(p["rating"]).alias("rating"),
+        F.coalesce(F.from_json(p["tags"], "array<string>"),
                    F.array().cast("array<string>")).alias("tags"),
-        member_as(dims, "width", "double").alias("width"),
-        member_as(dims, "height", "double").alias("height"),
-        member_as(dims, "depth", "double").alias("depth"),
+        as_double(dims["width"]).alias("width"),
+        as_double(dims["height"]).alias("height"),
+        as_double(dims["depth"]).alias("depth"),
     )
 
 
@@ -163,7 +128,7 @@ def feed_parse_report(spark: SparkSession, base_dir: str, warehouse: str | None
     feeds that are not 'ok' are written with their body to ``<warehouse>/feed_quarantine``."""
     warehouse = warehouse or run_folder(spark, "feeds")
     parsed = parsed_feeds(_feeds(spark, base_dir))
-    status = (F.when(F.col("_doc").isNull(), "invalid_json")
+    status = (F.when(~is_json(F.col("body")), "invalid_json")
               .when(F.col("_products").isNull(), "no_products").otherwise("ok"))
     report = parsed.select("feed_id", status.alias("status"),
                            F.when(status == "ok", F.size("_products")).cast("int").alias("n_products"),

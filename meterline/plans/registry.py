@@ -1,8 +1,9 @@
 """Replies of an image-registry API polled for download counts.
 
 A reply body is a JSON object with a ``pull_count`` member, an error object, an HTML
-page, or NULL (timeouts). Bodies parse into VARIANT with ``try_parse_json``; the count
-is read from the parsed value. Replies stored twice share a ``reply_id`` and count once.
+page, or NULL (timeouts). The count is read from bodies that are valid JSON, with its
+number as written. Replies stored twice share a ``reply_id`` and count once; the count is
+taken out of the body first, so that whole bodies are never shuffled.
 """
 
 from __future__ import annotations
@@ -10,49 +11,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterline.functions.json_text import STRICT, as_double, as_whole, has_member, read_json
 from meterline.sources.tables import read_table
 
 REPLIES_TABLE = "registry_replies"
 NOT_AVAILABLE = "Not available"
 
 
-def _replies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replies with repeated copies removed (one row per reply_id)."""
-    return read_table(spark, base_dir, REPLIES_TABLE).dropDuplicates(["reply_id"])
+def reply_members(body: Column) -> Column:
+    """The members of a body that is a JSON object, as a map from key to text; NULL for any
+    other body."""
+    return read_json(body, "map<string,string>")
 
 
-def pull_count_member(body: Column) -> Column:
-    """``pull_count`` of a JSON-object body as a variant; SQL NULL when the body is
-    NULL, not JSON, not an object, or lacks the key."""
-    return F.variant_get(F.try_parse_json(body), "$.pull_count", "variant")
-
-
-def usable_count(pc: Column) -> Column:
+def usable_count(body: Column) -> Column:
     """The count as bigint when it is a JSON number or a quoted whole number."""
-    kind = F.schema_of_variant(pc)
-    text = F.try_variant_get(pc, "$", "string")
-    return (F.when(kind == "STRING", F.when(text.rlike(r"^-?\d+$"), text.try_cast("bigint")))
-            .when(kind != "VOID", F.try_variant_get(pc, "$", "bigint")))
-
-
-def numeric_count(pc: Column) -> Column:
-    """NOT NULL when the member is a number or a quoted number."""
-    return F.try_variant_get(pc, "$", "double")
+    text = reply_members(body)["pull_count"]
+    unquoted = F.from_json(body, "struct<pull_count: double>", STRICT)["pull_count"]
+    return F.when(text.rlike(r"^-?\d+$") | (as_double(text).isNotNull() & unquoted.isNotNull()),
+                  as_whole(text))
 
 
 def image_pull_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reply's download count as text, or 'Not available' when the reply has
     none (JSON null stays NULL)."""
-    replies = _replies(spark, base_dir)
-    pc = pull_count_member(F.col("body"))
-    downloads = F.when(pc.isNull(), F.lit(NOT_AVAILABLE)).otherwise(F.try_variant_get(pc, "$", "string"))
-    return replies.select("reply_id", "repository", "requested_at", downloads.alias("downloads"))
+    fields = F.col("_fields")
+    downloads = F.when(has_member(fields, "pull_count"), fields["pull_count"]).otherwise(F.lit(NOT_AVAILABLE))
+    return (read_table(spark, base_dir, REPLIES_TABLE)
+            .withColumn("_fields", reply_members(F.col("body")))
+            .select("reply_id", "repository", "requested_at", downloads.alias("downloads"))
+            .dropDuplicates(["reply_id"]))
 
 
 def _usable(spark: SparkSession, base_dir: str) -> DataFrame:
     replies = read_table(spark, base_dir, REPLIES_TABLE)
     counted = replies.select("reply_id", "repository", "requested_at",
-                             usable_count(pull_count_member(F.col("body"))).alias("pull_count"))
+                             usable_count(F.col("body")).alias("pull_count"))
     return counted.where(F.col("pull_count").isNotNull())
 
 
@@ -80,16 +74,18 @@ def daily_pull_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 def registry_poll_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per repository and day: polls, successes, not-found, server errors, timeouts,
     and successful replies without a usable count."""
-    replies = _replies(spark, base_dir)
+    has_count = as_double(reply_members(F.col("body"))["pull_count"]).isNotNull()
+    replies = (read_table(spark, base_dir, REPLIES_TABLE)
+               .select("reply_id", "repository", "requested_at", "http_status", has_count.alias("has_count"))
+               .dropDuplicates(["reply_id"]))
     status = F.col("http_status")
-    has_count = numeric_count(pull_count_member(F.col("body"))).isNotNull()
     return (replies.groupBy("repository", F.to_date("requested_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("polls"),
                  F.count_if(status == 200).alias("ok"),
                  F.count_if(status == 404).alias("not_found"),
                  F.count_if((status >= 500) & (status <= 599)).alias("server_error"),
                  F.count_if(status.isNull()).alias("timeouts"),
-                 F.count_if((status == 200) & ~has_count).alias("missing_count")))
+                 F.count_if((status == 200) & ~F.col("has_count")).alias("missing_count")))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -2,6 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
+from pyspark.sql import functions as F
+
+from meterline.functions.json_text import is_json, read_json
 from meterline.plans import products, registry
 from tests.helpers import write_table
 
@@ -38,7 +43,7 @@ def test_json_export_renders_values_as_written(spark, workdir):
     base = _base(spark, workdir)
     rows = {(r.feed_id, r.position): (r.brand, r.price)
             for r in products.products_json_export(spark, base, f"{workdir}/out").collect()}
-    assert rows == {(1, 0): ("Acme", "1.0"), (1, 1): ("N/A", "5"), (1, 2): (None, "2.50"),
+    assert rows == {(1, 0): ("Acme", "1.00"), (1, 1): ("N/A", "5"), (1, 2): (None, "2.50"),
                     (2, 0): ("Acme", "1.01"), (2, 1): ("", "59.0"), (2, 2): (" acme", "N/A")}
     written = spark.read.text(f"{workdir}/out/products_json").collect()
     assert any('"brand":null' in r.value for r in written)
@@ -90,3 +95,44 @@ def test_registry_jobs(spark, workdir):
               for r in registry.registry_poll_health(spark, base).collect()}
     assert health == {"2024-03-01": (2, 2, 0, 0, 0, 0), "2024-03-02": (2, 1, 1, 0, 0, 1),
                       "2024-03-03": (2, 0, 0, 1, 1, 0), "2024-03-04": (1, 1, 0, 0, 0, 0)}
+
+
+# Made-up bodies: what only a lenient reader takes for JSON, then odd but valid ones.
+@pytest.mark.parametrize("body, valid", [
+    ('{"a": 1} oops', False), ('{"a": 1}}', False), ('{"a": 1}]', False), ("{'a': 1}", False),
+    ('{"a": NaN}', False), ('{"a": 01}', False), ('{"a": 1,}', False), ("1, 2", False), ("", False),
+    (None, False), ('{"a": 1, "a": 2}', True), ("[1, 2]", True), ("null", True), (' {"a": "}"} ', True)])
+def test_only_one_whole_json_value_is_valid(spark, body, valid):
+    row = spark.createDataFrame([(body,)], "body string").select(is_json(F.col("body")).alias("v")).first()
+    assert row.v is valid
+
+
+def test_numbers_keep_their_spelling_and_strings_their_digits(spark):
+    body = '{"a": 59.10, "b": "5 \\"6", "c": [1.0, -2e3], "d": "\\"7", "e": 1e2, "f": null, "g": "8"}'
+    row = (spark.createDataFrame([(body,)], "body string")
+           .select(read_json(F.col("body"), "map<string,string>").alias("m")).first())
+    assert row.m == {"a": "59.10", "b": '5 "6', "c": '["1.0","-2e3"]', "d": '"7', "e": "1e2",
+                     "f": None, "g": "8"}
+
+
+def test_feeds_after_lenient_json_give_no_products(spark, workdir):
+    bodies = ['{"products": [{"brand": "A", "price": 1e2}]}', '{"products": [{"brand": "B"}]} oops',
+              "{'products': [{'brand': 'C'}]}", '{"products": [{"brand": "D", "price": NaN}]}',
+              '{"products": [{"brand": "E", "brand": "F", "price": 59.10}, 5, null]}']
+    base = f"{workdir}/tables"
+    write_table(spark, base, "product_feeds", [(i, T, "u", b) for i, b in enumerate(bodies)], FEED_SCHEMA)
+    rows = {(r.feed_id, r.position): (r.brand, r.price) for r in products.products_projected(spark, base).collect()}
+    assert rows == {(0, 0): ("A", "1e2"), (4, 0): ("E", "59.10"), (4, 1): ("N/A", "N/A"), (4, 2): ("N/A", "N/A")}
+    status = {r.feed_id: r.status for r in products.feed_parse_report(spark, base, f"{workdir}/q").collect()}
+    assert status == {0: "ok", 1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "ok"}
+
+
+def test_only_numbers_and_quoted_numbers_count_as_pull_counts(spark, workdir):
+    values = ["5", '"6"', "true", '"1d"', '"NaN"', '"7.5"', "8e1", "[9]"]
+    base = f"{workdir}/tables"
+    write_table(spark, base, "registry_replies",
+                [(i, T, f"r{i}", 200, '{"pull_count": %s}' % v) for i, v in enumerate(values)], REPLY_SCHEMA)
+    latest = {r.repository: r.pull_count for r in registry.latest_pull_count(spark, base).collect()}
+    assert latest == {"r0": 5, "r1": 6, "r6": 80}
+    missing = {r.repository for r in registry.registry_poll_health(spark, base).collect() if r.missing_count}
+    assert missing == {"r2", "r3", "r4", "r7"}
