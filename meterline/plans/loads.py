@@ -39,19 +39,23 @@ from meterline.sources.zones import clean_zones
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table; false when it is missing or has no data
+    files. Any other trouble with reading it is raised."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
                            partition_by: tuple[str, ...] = ()) -> None:
-    """Create an empty Parquet table at ``path`` unless one is already there; existing
-    rows are kept."""
+    """Create an empty Parquet table at ``path`` unless one is already there. Only ever adds
+    a file, so nothing stored at ``path`` can be lost."""
     if not table_exists(spark, path):
-        (spark.createDataFrame([], schema).write.mode("overwrite")
+        (spark.createDataFrame([], schema).write.mode("append")
          .partitionBy(*partition_by).parquet(path))
 
 
@@ -59,6 +63,36 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+_PICKUP, _DROPOFF = "when the meter was switched on", "when the meter was switched off"
+
+# What each column of a trip target holds.
+COLUMN_COMMENTS = {
+    "unique_row_id": "fingerprint of the fields that identify a trip",
+    "filename": "monthly file that the row was loaded from",
+    "pickup_date": "calendar day of the pickup; the table is partitioned by it",
+    "VendorID": "code of the provider that sent the record",
+    "tpep_pickup_datetime": _PICKUP, "lpep_pickup_datetime": _PICKUP,
+    "tpep_dropoff_datetime": _DROPOFF, "lpep_dropoff_datetime": _DROPOFF,
+    "passenger_count": "passengers, as entered by the taxi's operator",
+    "trip_distance": "miles driven by the meter",
+    "RatecodeID": "code of the rate in force at the end of the trip",
+    "store_and_fwd_flag": "Y if the record was held in the vehicle before it was sent",
+    "PULocationID": "zone of the pickup",
+    "DOLocationID": "zone of the dropoff",
+    "payment_type": "code of how the passenger paid",
+    "fare_amount": "fare by time and distance",
+    "extra": "surcharges for rush hours and nights",
+    "mta_tax": "transit tax",
+    "tip_amount": "tips paid by card",
+    "tolls_amount": "tolls paid on the way",
+    "ehail_fee": "fee for booking by app",
+    "improvement_surcharge": "flat surcharge on each trip",
+    "total_amount": "what passengers were charged, without cash tips",
+    "trip_type": "code for street hail or dispatch",
+    "congestion_surcharge": "surcharge for trips through the congestion zone",
+}
+
+
 def service_columns(service: str) -> list[str]:
     return list(LAYOUTS[service])
 
@@ -82,10 +116,12 @@ def keyed_rows(rows: DataFrame, service: str, key: str = "hex") -> DataFrame:
 
 def target_schema(rows: DataFrame, service: str, key: str = "hex",
                   with_pickup_date: bool = False) -> T.StructType:
+    """The columns of a trip target, each with its description as ``comment`` metadata."""
     out = keyed_rows(rows, service, key).drop("source_file")
     if with_pickup_date:
         out = out.withColumn("pickup_date", F.to_date(pickup_col(service)))
-    return out.schema
+    return T.StructType([T.StructField(f.name, f.dataType, f.nullable,
+                                       {"comment": COLUMN_COMMENTS[f.name]}) for f in out.schema])
 
 
 # ---------------------------------------------------------------- scans of monthly files

@@ -6,13 +6,9 @@ they land, appending good rows and quarantining bad lines.
 
 Both read a landing folder with the file source (each file is taken once; the set of
 files already taken is kept in the checkpoint) and write through ``foreachBatch``.
-Every batch write is idempotent, so the replay of a batch after a failure between
-writing and committing it changes nothing:
-
-- the merge anti-joins against the target, which after a completed write already
-  holds the batch's keys, so a replay inserts nothing;
-- the CSV ingest writes each batch into its own folder ``batch=<id>`` in overwrite
-  mode, so a replay replaces its own output.
+Each batch is written into a folder of its own in overwrite mode, so that a replay after
+a stop at any point, even in the middle of a write, replaces whatever the batch had left.
+The merge does not count the keys in that folder as known.
 
 Jobs run with ``trigger(availableNow=True)``: they take every file present, stop, and
 pick up new files on the next run. No watermark is used; a late row is merged however
@@ -21,14 +17,15 @@ old its pickup is.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline.functions.keys import row_key_hex
 from meterline.operators.merge import earliest_file_rows, insert_only_new
-from meterline.plans.loads import (
-    create_table_if_absent, pruned_target, read_target, service_columns,
-)
+from meterline.plans.loads import create_table_if_absent, pruned_target, service_columns
 from meterline.sources import csv_lines
 from meterline.sources.trips import dropoff_col, file_month, pickup_col, without_gz
 
@@ -41,6 +38,12 @@ def _keyed_batch(rows: DataFrame, service: str) -> DataFrame:
                        *service_columns(service), file_month(c("source_file")).alias("_fm"))
 
 
+def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """A merge target with all its batch folders, and with rows that other loads put beside
+    them."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(target)
+
+
 def incremental_file_load(spark: SparkSession, landing: str, target: str, checkpoint: str,
                           service: str = "yellow", max_files_per_batch: int = 16) -> DataFrame:
     """Merge every trip file that landed in ``landing`` since the last run into
@@ -48,28 +51,33 @@ def incremental_file_load(spark: SparkSession, landing: str, target: str, checkp
 
     Files must land in month order. Within a batch holding several files the rows of
     the earliest file per key win, which is what loading those files one by one gives;
-    across batches the target already holds earlier months.
+    across batches the target already holds earlier months. The batches lie in folders
+    below ``target``, named by the checkpoint and the batch; ``read_batches`` reads them all.
     """
     schema = spark.read.parquet(landing).schema
     stream = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_batch).parquet(landing))
     probe = _keyed_batch(spark.createDataFrame([], schema), service).drop("_fm")
     create_table_if_absent(spark, target, probe.schema)
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         keyed = _keyed_batch(batch, service)
         first = earliest_file_rows(keyed, "unique_row_id", "_fm").drop("_fm")
-        known = pruned_target(session, batch, read_target(session, target, probe.schema),
-                              service, by_partition=False)
+        folder = f"batch-{run}-{batch_id}"
+        others = (read_batches(session, target, probe.schema)
+                  .where(~F.col("_metadata.file_path").contains(f"/{folder}/")))
+        known = pruned_target(session, batch, others, service, by_partition=False)
         new = insert_only_new(first, known, "unique_row_id")
-        new.sortWithinPartitions(pickup_col(service)).write.mode("append").parquet(target)
+        (new.sortWithinPartitions(pickup_col(service))
+         .write.mode("overwrite").parquet(f"{target}/{folder}"))
 
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_target(spark, target, probe.schema)
+    return read_batches(spark, target, probe.schema)
 
 
 def streaming_csv_ingest(spark: SparkSession, landing: str, target: str, quarantine: str,

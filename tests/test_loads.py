@@ -1,8 +1,11 @@
 """Insert-only merges and loads over small hand-written trip tables."""
 
 import datetime as dt
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meterline.operators.merge import earliest_file_rows, insert_only_new
 from meterline.plans import loads
@@ -195,3 +198,20 @@ def test_pruning_holds_for_many_scattered_days_and_missing_timestamps(spark):
     rows = [(1, at(0), at(0)), (2, at(9998), at(9998)), (3, None, at(5)), (4, at(-400), None), (5, at(-400), at(-400))]
     kept = loads.pruned_target(spark, batch, spark.createDataFrame(rows, schema), "yellow", by_partition=False)
     assert sorted(r.id for r in kept.collect()) == [1, 2, 3, 4]
+
+
+def test_a_target_that_cannot_be_read_is_left_alone(spark, workdir):
+    folder = Path(workdir, "table")
+    folder.mkdir()
+    (folder / "part-0.parquet").write_text("deliberately not Parquet, made up for this test")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        loads.create_table_if_absent(spark, str(folder), StructType([StructField("a", LongType())]))
+    assert [p.name for p in folder.iterdir()] == ["part-0.parquet"]
+
+
+def test_new_targets_describe_their_columns(spark, workdir, sf001):
+    rows = spark.read.parquet(f"{sf001}/green_trips.parquet")
+    schema = loads.target_schema(rows, "green", "binary", with_pickup_date=True)
+    loads.create_table_if_absent(spark, f"{workdir}/table", schema)
+    stored = spark.read.parquet(f"{workdir}/table").schema
+    assert all(f.metadata["comment"] for f in stored) and stored.names == schema.names

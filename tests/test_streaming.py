@@ -1,5 +1,7 @@
 """Streaming jobs: a stop and restart in the middle gives the batch answer."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from meterline.plans import loads, trip_reports
@@ -35,6 +37,26 @@ def test_incremental_load_survives_restart(spark, workdir):
     assert streamed.count() == batch.count() == 7
 
 
+def test_a_batch_cut_off_while_writing_is_replayed_in_full(spark, workdir):
+    base = f"{workdir}/tables"
+    # Eight rows of one new key, which may be spread over several files.
+    write_yellow(spark, base, [trip((2024, 1), 3), *[trip((2024, 2), 5)] * 8, trip((2024, 2), 3)])
+    table = spark.read.parquet(f"{base}/yellow_trips.parquet")
+    landing, target, ckpt = f"{workdir}/landing", f"{workdir}/target", f"{workdir}/ckpt"
+    for month in ("01", "02"):
+        _land(spark, table, landing, [f"yellow_tripdata_2024-{month}.csv.gz"])
+        whole = rows_of(file_loads.incremental_file_load(spark, landing, target, ckpt).collect())
+    # As if the job had stopped before the batch was complete and its commit recorded.
+    commit = max((p for p in Path(ckpt, "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    (written,) = Path(target).glob(f"batch-*-{commit.name}")
+    files = sorted(written.glob("*.parquet"))
+    assert files
+    for path in (files[-1], written / "_SUCCESS", commit, commit.with_name(f".{commit.name}.crc")):
+        path.unlink(missing_ok=True)
+    again = file_loads.incremental_file_load(spark, landing, target, ckpt)
+    assert rows_of(again.collect()) == whole and len(whole) == 9
+
+
 def test_streaming_csv_ingest_equals_typed_scan(spark, workdir):
     lines = spark.createDataFrame(HAND, "source_file string, line_no bigint, line string")
     landing = f"{workdir}/landing"
