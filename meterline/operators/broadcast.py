@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is returned
+    Every task counts its own rows, so none are moved for the check. Above the bound the frame is returned
     unmarked, so the join falls back to a shuffle join (which adaptive execution may
     still turn into a broadcast once it has measured the real size).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -1,16 +1,16 @@
 """Nearest stored vectors for a set of question vectors, by cosine similarity.
 
 Every usable vector is scaled to unit length, so cosine is a dot product, computed
-with native array expressions (``zip_with`` and ``aggregate``). The questions are a
-small set: they are counted and broadcast to the tasks holding the vectors, so each
-task scores its own vectors against every question and keeps only its best ones
-before anything is shuffled; the final top k per question is ranked in two salted
-rounds. A question set too large to broadcast is refused rather than paired with
-every vector through a shuffle.
+with native array expressions (``zip_with`` and ``aggregate``). The questions are
+counted and broadcast, in blocks if there are many, to the tasks holding the vectors. Each
+task scores its own vectors against a block and keeps only its best ones before anything
+is shuffled; the final top k per question is ranked in two salted rounds.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from meterline.operators.topk import top_k_per_group
 from meterline.sources.tables import read_table
 
 TOP_K = 3
-# Question vectors (of 64 to a few thousand numbers each) up to this count are broadcast.
+# Question vectors (of 64 to a few thousand numbers each) up to this count are broadcast at once.
 MAX_QUESTIONS = 10_000
 
 
@@ -45,16 +45,21 @@ def nearest_to_questions(vectors: DataFrame, questions: DataFrame, id_col: str,
     neighbour; another row with equal values is), ties to the smaller id."""
     q = usable_unit_vectors(questions, id_col, vec_col).select(
         F.col("id").alias("question_id"), "dim", F.col("u").alias("qu"))
-    n = q.limit(MAX_QUESTIONS + 1).count()
-    if n > MAX_QUESTIONS:
-        raise ValueError(f"more than {MAX_QUESTIONS} question vectors; split the questions")
+    n = q.count()
+    # Hashing fills blocks unevenly; half of the bound leaves room for that.
+    blocks = 1 if n <= MAX_QUESTIONS else -(-2 * n // MAX_QUESTIONS)
     candidates = usable_unit_vectors(vectors, id_col, vec_col)
-    scored = (candidates.join(F.broadcast(q), "dim")
-              .where(F.col("id") != F.col("question_id"))
-              .select("question_id", F.col("id").alias("neighbor_id"),
-                      _dot(F.col("u"), F.col("qu")).alias("score")))
-    top = top_k_per_group(scored, ["question_id"], [F.desc("score"), F.asc("neighbor_id")], k,
-                          salt_col="neighbor_id", salt_buckets=64)
+
+    def best(block: int) -> DataFrame:
+        asked = q.where(F.pmod(F.xxhash64("question_id"), F.lit(blocks)) == block)
+        scored = (candidates.join(F.broadcast(asked), "dim")
+                  .where(F.col("id") != F.col("question_id"))
+                  .select("question_id", F.col("id").alias("neighbor_id"),
+                          _dot(F.col("u"), F.col("qu")).alias("score")))
+        return top_k_per_group(scored, ["question_id"], [F.desc("score"), F.asc("neighbor_id")], k,
+                               salt_col="neighbor_id", salt_buckets=64)
+
+    top = reduce(DataFrame.unionByName, map(best, range(blocks)))
     return top.select("question_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score")
 
 

@@ -4,9 +4,11 @@ lookup CSV, JSON documents and text documents.
 ``read_csv_lines`` turns extract files into the (source_file, line_no, line) rows that
 the CSV jobs parse, so every reading rule in :mod:`meterline.sources.csv_lines` applies
 to real files too. Line numbers are computed without gathering a file into one task:
-each task numbers the lines of its own split, a small table of per-split line counts
-gives every split its offset inside its file, and the offsets are added back. A gzip
-file cannot be split and is read by one task, as any gzip reader must.
+each task numbers the lines of its own split and stores them, a small table of per-split
+line counts gives every split its offset inside its file, and the offsets are added back.
+Both come from the stored lines, so the files are read once and it doesn't matter how a
+second read would split them. A gzip file cannot be split and is read by one task, as any
+gzip reader must.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.broadcast import broadcast_if_small
+from meterline.session import run_folder
 from meterline.sources.zones import clean_zones
 
 # Per-split line counts are one row per split; far more splits than this are joined
@@ -24,11 +27,15 @@ MAX_BROADCAST_SPLITS = 1_000_000
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every line of the given text files (plain or .gz) as (source_file, line_no,
-    line), line_no counting from 0 within each file, line terminators removed."""
-    raw = (spark.read.text(paths)
+    line), line_no counting from 0 within each file, line terminators removed. The lines are
+    stored in a folder of their own for this."""
+    read = (spark.read.text(paths)
            .select(F.col("_metadata.file_path").alias("source_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mid"), F.col("value").alias("line")))
+    stored = f"{run_folder(spark, 'file-lines')}/lines"
+    read.write.parquet(stored)
+    raw = spark.read.schema(read.schema).parquet(stored)
     splits = (raw.groupBy("source_file", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_start")))
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,8 +7,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from meterline.operators.topk import top_k_per_group
-from meterline.plans import retrieval
-from tests.helpers import write_table
+from meterline.plans import retrieval, vectors
+from tests.helpers import rows_of, write_table
 
 # Made-up guide pages and questions, with an exact copy, a NULL body, a body without
 # tokens, mixed case, punctuation and non-ASCII letters.
@@ -146,3 +146,12 @@ def test_answers_from_a_caller_model(spark, workdir):
     rows = {r.prompt_id: r for r in retrieval.answer_with_retrieval(spark, base, model=echo_length).collect()}
     assert rows[12].answer == "3"
     assert rows[11].answer == str(len(rows[11].prompt))
+
+
+def test_many_question_vectors_are_answered_in_blocks(spark, monkeypatch):
+    rows = [(i, [float(i % 7 + 1), float(i % 5), 1.0]) for i in range(24)]
+    table = spark.createDataFrame(rows, "id bigint, v array<double>")
+    whole = rows_of(vectors.nearest_to_questions(table, table, "id", "v", 2).collect())
+    monkeypatch.setattr(vectors, "MAX_QUESTIONS", 16)
+    assert rows_of(vectors.nearest_to_questions(table, table, "id", "v", 2).collect()) == whole
+    assert len(whole) == 48
