@@ -25,8 +25,7 @@ def is_json(text: Column) -> Column:
     The text is read as the only element of an inner array that another array follows. Text
     after the value, or a bracket too many, breaks that frame."""
     frame = F.from_json(F.concat(F.lit("[["), text, F.lit("],[]]")), "array<array<string>>", STRICT)
-    return F.coalesce((F.size(frame) == 2) & (F.size(frame[0]) == 1) & (F.size(frame[1]) == 0),
-                      F.lit(False))
+    return F.coalesce(F.transform(frame, F.size) == F.array(F.lit(1), F.lit(0)), F.lit(False))
 
 
 def read_json(text: Column, schema: str) -> Column:
