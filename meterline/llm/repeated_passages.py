@@ -165,7 +165,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     owners = texts.where(F.col("n_words") >= window).groupBy("key").agg(F.min("doc_id").alias("owner"))
 
     seeds = stored(docs.mapInArrow(_seeds(window), "run long, before long, after long, key long, place long"), "seeds")
-    quarter = stored(seeds.join(_repeated(seeds, "run"), F.col("run") == F.col("repeated"), "left_semi")
+    # Spark splits the rows of a very common run only in a join that no grouping feeds.
+    common = stored(_repeated(seeds, "run"), "common")
+    quarter = stored(seeds.join(common, F.col("run") == F.col("repeated"), "left_semi")
                      .select("before", "after", "key", "place"), "quarter")
     half = [quarter.join(_repeated(quarter, side), F.col(side) == F.col("repeated"), "left_semi").select("key", "place")
             for side in ("before", "after")]
