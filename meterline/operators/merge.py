@@ -25,6 +25,20 @@ def insert_only_new(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return batch.join(known, key, "left_anti")
 
 
+def missing_rows(batch: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` that ``loaded``, what an earlier load of the same file left, lacks.
+
+    A load that stopped in the middle of its commit may have left some of a key's rows. Keys
+    with fewer rows in ``loaded`` than in ``batch`` get the others; all other keys count as
+    loaded, whatever their other columns say. Rows are counted by key on each task first.
+    """
+    want = batch.groupBy(key).agg(F.count(F.lit(1)).alias("_want"))
+    have = loaded.groupBy(key).agg(F.count(F.lit(1)).alias("_have"))
+    short = (want.join(have, key, "left")
+             .where(F.col("_want") > F.coalesce("_have", F.lit(0))).select(key))
+    return batch.join(short, key, "left_semi").exceptAll(loaded.select(*batch.columns))
+
+
 def earliest_file_rows(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     """For each ``key``, all rows whose ``order_col`` (the file's month) is the smallest
     among the rows holding that key.

@@ -45,7 +45,7 @@ def csv_strict_scan(spark: SparkSession, base_dir: str, warehouse: str | None =
     Each rejected file is reported with its first bad line in
     ``<warehouse>/csv_strict_rejected``."""
     warehouse = warehouse or run_folder(spark, "csv-strict")
-    accepted, rejected = csv_lines.strict_scan(_lines(spark, base_dir))
+    accepted, rejected = csv_lines.strict_scan(_lines(spark, base_dir), f"{warehouse}/csv_strict_lines")
     rejected.write.mode("overwrite").parquet(f"{warehouse}/csv_strict_rejected")
     return accepted
 
@@ -56,7 +56,7 @@ def csv_external_table(spark: SparkSession, base_dir: str, warehouse: str | None
     position with extra trailing values ignored; files with short rows or bad values
     are left out and reported in ``<warehouse>/csv_external_rejected``."""
     warehouse = warehouse or run_folder(spark, "csv-external")
-    accepted, rejected = csv_lines.external_scan(_lines(spark, base_dir))
+    accepted, rejected = csv_lines.external_scan(_lines(spark, base_dir), f"{warehouse}/csv_external_lines")
     rejected.write.mode("overwrite").parquet(f"{warehouse}/csv_external_rejected")
     accepted.createOrReplaceTempView(view_name)
     return spark.table(view_name)
@@ -87,11 +87,11 @@ def raw_landing(spark: SparkSession, base_dir: str, landing: str | None = None)
      .select("landed_file", "line")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landed_file").text(landing))
-    return lines.dropDuplicates(["landed_file", "line_no"])
+    return lines
 
 
 RAW_LANDING_SQL = """
-SELECT DISTINCT regexp_replace(source_file, '\\.gz$', '') AS landed_file, line_no, line
+SELECT regexp_replace(source_file, '\\.gz$', '') AS landed_file, line_no, line
 FROM trip_csv_lines
 """
 
@@ -174,8 +174,8 @@ header_size AS (SELECT source_file, COUNT(*) AS n FROM header GROUP BY 1),
 line_size AS (SELECT source_file, line_no, COUNT(*) AS n FROM unquoted WHERE line_no >= 1 GROUP BY 1, 2),
 line_status AS (SELECT l.source_file, l.line_no,
                        NULLIF(regexp_extract(regexp_extract(l.source_file, '([^/]*)$', 1), '^(yellow|green)_', 1), '') AS service,
-                       l.n <> h.n AS count_bad
-                FROM line_size l JOIN header_size h USING (source_file)),
+                       h.n IS NULL AS no_header, h.n IS NULL OR l.n <> h.n AS count_bad
+                FROM line_size l LEFT JOIN header_size h USING (source_file)),
 data AS (SELECT d.source_file, d.line_no, d.fid, h.name, NULLIF(d.v, '') AS v
          FROM unquoted d JOIN header h ON d.source_file = h.source_file AND d.fid = h.fid
          WHERE d.line_no >= 1 AND h.name IN ({ints}, {dbls}, 'pickup_datetime', 'dropoff_datetime', 'store_and_fwd_flag')),
@@ -235,7 +235,7 @@ WITH {_typed_lines_sql().strip()},
 {_GOOD_LINES_SQL.strip()}
 SELECT s.source_file, s.line_no,
        CASE WHEN s.count_bad THEN NULL ELSE b.column_name END AS column_name,
-       CASE WHEN s.count_bad THEN 'field_count' ELSE b.reason END AS reason
+       CASE WHEN s.no_header THEN 'no_header' WHEN s.count_bad THEN 'field_count' ELSE b.reason END AS reason
 FROM line_status s LEFT JOIN first_bad b USING (source_file, line_no)
 WHERE s.count_bad OR b.reason IS NOT NULL
 """

@@ -6,7 +6,8 @@ target lacks. The warehouse load lands the raw month as plain CSV, writes a per-
 snapshot keyed on five fields (16 bytes), and appends unseen rows to a target
 partitioned by pickup day. Both are insert-only: a rerun of a month inserts nothing,
 a key already loaded is never updated, and repeats of a new key inside one file are
-all inserted.
+all inserted. A monthly load that stopped while it was writing can be run again: it adds
+the rows that the first attempt had not written.
 
 Tables are Parquet folders under a warehouse folder given by the caller. One writer per
 target at a time is assumed, as with any plain file table.
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 
 from meterline.functions.keys import hex_key_of, row_key_binary, row_key_hex
 from meterline.operators.broadcast import broadcast_if_small
-from meterline.operators.merge import earliest_file_rows, insert_only_new
+from meterline.operators.merge import earliest_file_rows, insert_only_new, missing_rows
 from meterline.operators.parallelism import spread
 from meterline.sources.tables import read_table
 from meterline.sources.trips import (
@@ -159,6 +160,17 @@ def latest_month(spark: SparkSession, base_dir: str, service: str) -> tuple[int,
 # ---------------------------------------------------------------- relational load
 
 
+def new_month_rows(spark: SparkSession, staged: DataFrame, target: DataFrame, service: str,
+                   year: int, month: int, by_partition: bool) -> DataFrame:
+    """The staged rows of one monthly file that a target still lacks: those whose key no
+    other file brought, less those that an earlier load of the same file wrote."""
+    same_file = F.col("filename").eqNullSafe(without_gz(F.lit(monthly_file_name(service, year, month))))
+    known = pruned_target(spark, staged, target.where(~same_file), service, by_partition)
+    new, loaded = insert_only_new(staged, known, "unique_row_id"), target.where(same_file)
+    # The comparison with an earlier load shuffles whole rows, so a first load goes without.
+    return new if loaded.isEmpty() else missing_rows(new, loaded, "unique_row_id")
+
+
 def load_month_relational(spark: SparkSession, base_dir: str, warehouse: str,
                           service: str = "yellow", year: int = 2024, month: int = 11) -> dict:
     """Merge one monthly file into ``<warehouse>/<service>_tripdata``.
@@ -177,9 +189,8 @@ def load_month_relational(spark: SparkSession, base_dir: str, warehouse: str,
     (keyed_rows(spread(rows), service, "hex").drop("source_file")
      .observe(read_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(staging))
     staged = read_target(spark, staging, schema)
-    known = pruned_target(spark, staged, read_target(spark, target, schema), service,
-                          by_partition=False)
-    new = insert_only_new(staged, known, "unique_row_id")
+    new = new_month_rows(spark, staged, read_target(spark, target, schema), service, year, month,
+                         by_partition=False)
     seen = Observation(f"merge_{service}_{year}_{month}_{uuid.uuid4().hex[:8]}")
     (new.observe(seen, F.count(F.lit(1)).alias("inserted"))
      .sortWithinPartitions(pickup_col(service))
@@ -309,8 +320,8 @@ def load_month_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
     schema = target_schema(rows, service, "binary", with_pickup_date=True)
     create_table_if_absent(spark, target, schema, ("pickup_date",))
     staged = snapshot.withColumn("pickup_date", F.to_date(pickup_col(service)))
-    known = pruned_target(spark, staged, read_target(spark, target, schema), service)
-    new = insert_only_new(staged, known, "unique_row_id")
+    new = new_month_rows(spark, staged, read_target(spark, target, schema), service, year, month,
+                         by_partition=True)
     seen = Observation(f"wh_{service}_{year}_{month}_{uuid.uuid4().hex[:8]}")
     (new.hint("rebalance", "pickup_date")
      .observe(seen, F.count(F.lit(1)).alias("inserted"))

@@ -105,16 +105,23 @@ def document_index_rebuild(spark: SparkSession, base_dir: str, index_path: str |
     return spark.read.schema(index.schema).parquet(index_path)
 
 
+def page_index(spark: SparkSession, base_dir: str, index_path: str | None = None) -> DataFrame:
+    """The index stored at ``index_path`` by :func:`document_index_rebuild`, or without a path
+    one built from the guide pages as they are now."""
+    return spark.read.parquet(index_path) if index_path else build_page_index(_pages(spark, base_dir))
+
+
 def retrieve_for_prompts(prompts: DataFrame, index: DataFrame, k: int = TOP_K) -> DataFrame:
     """(prompt_id, rank, doc_id, score) for every prompt with a token in its question."""
     questions = term_counts(prompts, "prompt_id", "question")
     return cosine_top_k(questions, "prompt_id", index, "doc_id", k)
 
 
-def retrieve_top_k(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
-    """For each chat prompt, the ``k`` guide pages closest to its question."""
-    index = build_page_index(_pages(spark, base_dir))
-    return retrieve_for_prompts(_prompts(spark, base_dir), index, k)
+def retrieve_top_k(spark: SparkSession, base_dir: str, k: int = TOP_K,
+                   index_path: str | None = None) -> DataFrame:
+    """For each chat prompt, the ``k`` guide pages closest to its question, found in the
+    stored index if a path is given."""
+    return retrieve_for_prompts(_prompts(spark, base_dir), page_index(spark, base_dir, index_path), k)
 
 
 def prompt_text(system_message, context_bodies, question):
@@ -124,13 +131,15 @@ def prompt_text(system_message, context_bodies, question):
     return F.array_join(parts, "\n\n")
 
 
-def prompt_assemble(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
+def prompt_assemble(spark: SparkSession, base_dir: str, k: int = TOP_K,
+                    index_path: str | None = None) -> DataFrame:
     """One model input per chat prompt built from its system message, the bodies of the
     retrieved pages in rank order and its question (prompts with nothing retrieved get
-    an empty context). Each prompt gathers at most ``k`` pages."""
+    an empty context). Each prompt gathers at most ``k`` pages. ``index_path`` names a stored
+    index to search."""
     pages = _pages(spark, base_dir)
     prompts = _prompts(spark, base_dir)
-    top = retrieve_for_prompts(prompts, build_page_index(pages), k)
+    top = retrieve_for_prompts(prompts, page_index(spark, base_dir, index_path), k)
     with_body = top.join(pages.select("doc_id", "body"), "doc_id")
     context = (with_body.groupBy("prompt_id")
                .agg(F.array_sort(F.collect_list(F.struct("rank", "doc_id", "body"))).alias("_ctx")))
@@ -200,12 +209,15 @@ def model_answers(assembled: DataFrame, model: Callable) -> DataFrame:
 
 
 def answer_with_retrieval(spark: SparkSession, base_dir: str, model: Callable | None = None,
-                          k: int = TOP_K) -> DataFrame:
+                          k: int = TOP_K, index_path: str | None = None) -> DataFrame:
     """Answer every chat prompt from its system message and retrieved guide pages:
     prompt_id, context_doc_ids, prompt (the model input) and answer. With a caller's
     model the answer is the model's reply to the assembled prompt; without one it is
-    the retrieved sentence that best covers the question's words."""
-    assembled = prompt_assemble(spark, base_dir, k)
+    the retrieved sentence that best covers the question's words. The assembled prompts are
+    stored first, so retrieval runs once however often they are read."""
+    prompts, stored = prompt_assemble(spark, base_dir, k, index_path), f"{run_folder(spark, 'answers')}/prompts"
+    prompts.write.parquet(stored)
+    assembled = spark.read.schema(prompts.schema).parquet(stored)
     if model is None:
         answers = extractive_answers(assembled, _pages(spark, base_dir))
     else:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.broadcast import broadcast_if_small
 from meterline.operators.parallelism import spread
+from meterline.session import run_folder
 from meterline.sources.trips import GREEN_COLUMNS, YELLOW_COLUMNS, file_name
 
 # A comma outside double quotes has an even number of quotes before it. Java patterns
@@ -100,21 +101,21 @@ def _header_position(header: Column, name: str) -> Column:
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """Data lines (line_no >= 1) with their file's unquoted header fields attached, the
-    unquoted fields of the line, and the service."""
+    """Data lines (line_no >= 1) with their file's unquoted header fields attached (NULL for a
+    file without line 0), the unquoted fields of the line, and the service."""
     parsed = spread(lines).select("source_file", "line_no", "line",
                           F.transform(split_fields(F.col("line")), unquote).alias("_fields"))
     headers = (parsed.where(F.col("line_no") == 0)
                .select("source_file", F.col("_fields").alias("_header")))
     data = parsed.where(F.col("line_no") >= 1)
-    return (data.join(broadcast_if_small(headers, MAX_BROADCAST_FILES), "source_file")
+    return (data.join(broadcast_if_small(headers, MAX_BROADCAST_FILES), "source_file", "left")
             .withColumn("service", service_of(F.col("source_file"))))
 
 
 def checked_by_header(lines: DataFrame) -> DataFrame:
     """Every data line with its typed values and ``_bad_column`` / ``_bad_reason``
-    (NULL for a good line): the first failing check, field count first, then columns
-    in the file's header order.
+    (NULL for a good line): the first failing check. A file without a header comes first
+    (``no_header``), then the field count, then columns in the file's header order.
 
     The work is laid out as successive projections (header positions, then raw field
     text, then parsed numbers, then values and reasons), each referring to the
@@ -125,10 +126,12 @@ def checked_by_header(lines: DataFrame) -> DataFrame:
     header, fields = F.col("_header"), F.col("_fields")
     keys = ["source_file", "line_no", "service"]
     names = TYPED_COLUMNS
-    positions = data.select(*keys, (F.size(fields) != F.size(header)).alias("_count_bad"), "_fields",
+    line_reason = (F.when(header.isNull(), "no_header")
+                   .when(F.size(fields) != F.size(header), "field_count"))
+    positions = data.select(*keys, line_reason.alias("_line_reason"), "_fields",
                             *[_header_position(header, n).alias(f"_p_{n}") for n in names])
     raws = positions.select(
-        *keys, "_count_bad", *[f"_p_{n}" for n in names],
+        *keys, "_line_reason", *[f"_p_{n}" for n in names],
         *[_empty_to_null(F.when(F.col(f"_p_{n}") > 0, F.get(F.col("_fields"), F.col(f"_p_{n}") - 1)))
           .alias(f"_r_{n}") for n in names])
     parsed = []
@@ -142,7 +145,7 @@ def checked_by_header(lines: DataFrame) -> DataFrame:
             parsed.append(_timestamp(raw).alias(f"_n_{n}"))
         else:
             parsed.append(raw.alias(f"_n_{n}"))
-    numbers = raws.select(*keys, "_count_bad", *[f"_p_{n}" for n in names],
+    numbers = raws.select(*keys, "_line_reason", *[f"_p_{n}" for n in names],
                           *[f"_r_{n}" for n in names], *parsed)
     values, reasons = [], []
     for n in names:
@@ -160,14 +163,13 @@ def checked_by_header(lines: DataFrame) -> DataFrame:
         else:
             values.append(num.alias(n))
             reasons.append(F.lit(None).cast("string").alias(f"_why_{n}"))
-    typed = numbers.select(*keys, "_count_bad", *[f"_p_{n}" for n in names], *values, *reasons)
+    typed = numbers.select(*keys, "_line_reason", *[f"_p_{n}" for n in names], *values, *reasons)
     typed = typed.withColumn("_whole_bad", F.array_min(F.filter(
         F.array(*[F.struct(F.col(f"_p_{n}").alias("pos"), F.lit(n).alias("column_name"),
                            F.col(f"_why_{n}").alias("reason")) for n in names]),
         lambda x: x["reason"].isNotNull() & (x["pos"] > 0))))
-    count_bad = F.col("_count_bad")
-    bad_column = F.when(count_bad, F.lit(None).cast("string")).otherwise(F.col("_whole_bad.column_name"))
-    bad_reason = F.when(count_bad, F.lit("field_count")).otherwise(F.col("_whole_bad.reason"))
+    bad_column = F.when(F.col("_line_reason").isNull(), F.col("_whole_bad.column_name"))
+    bad_reason = F.coalesce("_line_reason", "_whole_bad.reason")
     return typed.select(*keys, *names, bad_column.alias("_bad_column"), bad_reason.alias("_bad_reason"))
 
 
@@ -256,22 +258,29 @@ def _positional(lines: DataFrame, types: dict, number_type: str, strict: bool) -
     return typed.select(*keys, *TYPED_COLUMNS, is_bad.alias("_bad"))
 
 
-def _accept_whole_files(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _accept_whole_files(parsed: DataFrame, staging: str | None) -> tuple[DataFrame, DataFrame]:
     """(rows of files without a bad line, one row per rejected file with its first bad
-    line). The per-file verdict is an aggregation with one output row per file."""
+    line). The parsed lines are stored in ``staging`` (by default a folder of their own), since
+    both results read them. The per-file verdict is an aggregation with one output row per
+    file, so the rejected names are broadcast unless there are very many."""
+    spark = parsed.sparkSession
+    staging = staging or f"{run_folder(spark, 'csv-lines')}/parsed"
+    parsed.write.mode("overwrite").parquet(staging)
+    typed = spark.read.schema(parsed.schema).parquet(staging)
     verdict = (typed.groupBy("source_file")
                .agg(F.min(F.when(F.col("_bad"), F.col("line_no"))).alias("first_bad_line")))
     rejected = verdict.where(F.col("first_bad_line").isNotNull())
-    accepted = typed.join(rejected.select("source_file"), "source_file", "left_anti").drop("_bad")
+    names = broadcast_if_small(rejected.select("source_file"), MAX_BROADCAST_FILES)
+    accepted = typed.join(names, "source_file", "left_anti").drop("_bad")
     return accepted, rejected
 
 
-def strict_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def strict_scan(lines: DataFrame, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected files) under the strict positional rules."""
-    return _accept_whole_files(_positional(lines, STRICT_TYPES, "double", strict=True))
+    return _accept_whole_files(_positional(lines, STRICT_TYPES, "double", strict=True), staging)
 
 
-def external_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def external_scan(lines: DataFrame, staging: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected files) under the positional rules that ignore
     extra trailing values; amounts are decimal(38,9)."""
-    return _accept_whole_files(_positional(lines, EXTERNAL_TYPES, "decimal(38,9)", strict=False))
+    return _accept_whole_files(_positional(lines, EXTERNAL_TYPES, "decimal(38,9)", strict=False), staging)

@@ -153,6 +153,28 @@ def test_hand_lines_reasons(spark):
     assert typed[4].store_and_fwd_flag is None
 
 
+def test_lines_of_a_file_without_header_are_reported(spark):
+    df = spark.createDataFrame([("a/yellow_tripdata_2024-02.csv.gz", 1, GOOD), (None, 1, GOOD)],
+                               "source_file string, line_no bigint, line string")
+    bad = csv_lines.bad_lines(df).collect()
+    assert [(r.line_no, r.column_name, r.reason) for r in bad] == [(1, None, "no_header")] * 2
+    assert csv_lines.typed_scan(df).count() == 0
+
+
+def test_strict_scan_reads_its_input_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame([("a/yellow_tripdata_2024-02.csv.gz", n, GOOD) for n in range(1, 4)],
+                               "source_file string, line_no bigint, line string")
+    accepted, rejected = csv_lines.strict_scan(df.mapInArrow(counted, df.schema))
+    assert (accepted.count(), rejected.count(), reads.value) == (3, 0, 3)
+
+
 def test_strict_rejects_whole_files_and_external_ignores_extra_values(spark):
     good_file = [("a/yellow_tripdata_2024-02.csv.gz", 0, "whatever"),
                  ("a/yellow_tripdata_2024-02.csv.gz", 1, GOOD),

@@ -98,6 +98,27 @@ def test_warehouse_load_partitions_by_day_and_matches_on_five_fields(spark, work
     assert landed.count() == 2
 
 
+@pytest.mark.parametrize("load, name, partitions", [
+    (loads.load_month_relational, "yellow_tripdata", []),
+    (loads.load_month_warehouse, "yellow_tripdata_wh", ["pickup_date"])])
+def test_load_that_stopped_while_writing_can_be_run_again(spark, workdir, load, name, partitions):
+    base = f"{workdir}/tables"
+    write_yellow(spark, base, [trip((2024, 1), 3), trip((2024, 2), 3), trip((2024, 2), 7, extra=1.0),
+                               trip((2024, 2), 7), trip((2024, 2), 7), trip((2024, 2), 9)])
+    for month in (1, 2):
+        load(spark, base, f"{workdir}/whole", "yellow", 2024, month)
+    whole = spark.read.parquet(f"{workdir}/whole/{name}")
+    rows = sorted(whole.collect(), key=str)
+    assert len(rows) == 5
+    # Of the second month one of three rows with the same key arrived, and no other row.
+    arrived = [r for r in rows if r.filename.endswith("01.csv")] + [r for r in rows if r.extra == 1.0]
+    (spark.createDataFrame(arrived, whole.schema).write.partitionBy(*partitions)
+     .parquet(f"{workdir}/stopped/{name}"))
+    again = [load(spark, base, f"{workdir}/stopped", "yellow", 2024, 2)["rows_inserted"] for _ in range(2)]
+    assert again == [3, 0]
+    assert sorted(spark.read.parquet(f"{workdir}/stopped/{name}").collect(), key=str) == rows
+
+
 def test_consecutive_index_has_no_gaps(spark):
     df = spark.range(0, 1000, 1, 7).select((F.col("id") * 3).alias("x"))
     idx = sorted(r["index"] for r in loads.with_consecutive_index(df).collect())

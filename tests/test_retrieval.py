@@ -72,6 +72,15 @@ def test_retrieve_top_k_matches_brute_force(spark, workdir):
     assert got[10][0][0] == 1 and got[10][1][0] == 2
 
 
+def test_retrieval_from_a_stored_index(spark, workdir):
+    base = f"{workdir}/tables"
+    _write(spark, base)
+    path = f"{workdir}/stored_index"
+    retrieval.document_index_rebuild(spark, base, path)
+    for job in (retrieval.retrieve_top_k, retrieval.prompt_assemble, retrieval.answer_with_retrieval):
+        assert sorted(job(spark, base, index_path=path).collect(), key=str) == sorted(job(spark, base).collect(), key=str)
+
+
 def test_prompt_assembly(spark, workdir):
     base = f"{workdir}/tables"
     _write(spark, base)
