@@ -2,8 +2,8 @@
 
 Texts are read as words: A-Z lowered, then runs of digits, letters and characters beyond
 ASCII. Every rule belongs to a trigger word ("mit", "apache", "general"); only texts that
-mention licensing at all are searched, and only the rules of a trigger that occurs are
-tried, on the few words around it. Rules are tried in order and the first that fits wins
+mention licensing or terms of use ("released under") are searched, as no rule fits any
+other, and only the rules of a trigger that occurs are tried, on the few words around it. Rules are tried in order and the first that fits wins
 the trigger. A detection that lies inside a stronger one is dropped, so "GNU Lesser General
 Public License" is reported as LGPL and not as GPL too.
 
@@ -20,7 +20,13 @@ from meterline.sources.tables import read_table
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-MENTION = r"(?i)licen[sc]|spdx"
+BETWEEN = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]++"
+
+# Words that offer something under the terms named next.
+OFFER = (r"(licensed|released|distributed|published|available|provided|covered|redistributed|used)"
+         r"( by us| to you)? (under|by|with)")
+# Every text that a rule or phrase fits contains this.
+MENTION = r"(?i)licen[sc]|spdx|" + OFFER.replace(" ", BETWEEN)
 
 # Words on either side of a trigger that a rule may look at.
 CONTEXT = 14
@@ -129,8 +135,7 @@ zpl-2.1; zope; ; public( licen[sc]e)?( version)?( 2 1)?
 # Forms of a statement, strongest first: score, words before the name, words after it.
 FORMS = [
     (1.0, r"spdx license identifier ", ""),
-    (0.95, r"(licensed|released|distributed|published|available|provided|covered|redistributed|used)"
-           r"( by us| to you)? (under|by|with)( the)?( terms of)?( the)? ", "( licen[sc]e)?"),
+    (0.95, OFFER + r"( the)?( terms of)?( the)? ", "( licen[sc]e)?"),
     (0.9, "", " licen[sc]e"),
     (0.7, r"licen[sc]e (is |as )?(the )?", ""),
 ]
