@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,6 +44,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), group[k]) for k in sets}
 
 
+@pytest.mark.parametrize("step", [1, 5, 14, 100])
+def test_early_and_late_sets_of_large_groups_meet(step):
+    # Sets 1 and 2 share two signatures of different parts, in groups that have nothing else in common.
+    groups = {1 << 12 | 1 << 1: [100, 1, *range(101, 119), 2], 2 << 12 | 2 << 1: [200, 1, *range(201, 219), 2],
+              3 << 12 | 3 << 1: [300, *range(301, 313)]}
+    rows = [(signature, key) for signature, keys in groups.items() for key in keys]
+    batches = [pa.RecordBatch.from_pydict(dict(zip(("signature", "set"), map(list, zip(*rows[i:i + step])))))
+               for i in range(0, len(rows), step)]
+    group = {key: {key} for _, key in rows}
+    for batch in near_duplicates._meet(iter(batches)):
+        for link in batch.to_pylist():
+            if link["sure"]:
+                joined = group[link["a"]] | group[link["b"]]
+                group.update(dict.fromkeys(joined, joined))
+    assert group[1] == {1, 2, 100, 200, *range(101, 119), *range(201, 219)}
+    assert group[300] == {300}  # in a small group all pairs are linked, each to be met once more
+
+
 def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
