@@ -1,11 +1,13 @@
 """Secrets in texts: known forms, and strings too random to be writing.
 
 Known forms are assignments to names such as ``password``, cloud access keys and long
-hexadecimal runs. Beyond those, every unbroken run of letters, digits and ``+/_-`` is put
-to a battery of randomness tests. Its encoding is inferred from its characters; then a
+hexadecimal runs. Beyond those, every unbroken run of letters, digits and ``+/_-`` that
+holds a letter is put to a battery of randomness tests. (Runs without any letter are
+numbers, dates and rules; no test tells a random number from another.) Its encoding is inferred from its characters; then a
 chi-squared test asks whether the alphabet is used evenly, a runs test whether its upper
 and lower half alternate as chance has them, and a serial test whether neighbours are
-unrelated. Writing fails these tests, keys pass. Since a text may hold many candidates,
+unrelated. Names made of words often have no digit, so runs without one are also asked
+whether they prefer the letters that are common in writing. Writing fails these tests, keys pass. Since a text may hold many candidates,
 the failures are decided together by the Benjamini-Hochberg rule, which bounds the
 expected share of real keys among the strings dismissed as writing. A candidate's part of
 that allowance is in proportion to its length, as longer strings tell more.
@@ -34,6 +36,10 @@ RUN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 # Encodings from the narrowest: pattern of the whole string, its alphabet in order.
 ENCODINGS = [
+    (r"^[a-z]+$", LOWER),
+    (r"^[A-Z]+$", LOWER.upper()),
+    (r"^[A-Za-z]+$", LOWER.upper() + LOWER),
+    (r"^[A-Za-z+/_-]+$", LOWER.upper() + LOWER + "+/_-"),
     (r"^[0-9a-f]+$", DIGITS + "abcdef"),
     (r"^[0-9A-F]+$", DIGITS + "ABCDEF"),
     (r"^[A-Z2-7]+$", LOWER.upper() + "234567"),
@@ -42,6 +48,8 @@ ENCODINGS = [
     (r"^[0-9A-Za-z]+$", LOWER.upper() + LOWER + DIGITS),
     (r"^", LOWER.upper() + LOWER + DIGITS + "+/_-"),
 ]
+# Letters from the rarest in writing to the most common.
+BY_USE = "zqxjkvbpygfwmucldrhsnioate"
 FALSE_DISMISSALS = 0.05
 
 
@@ -94,7 +102,8 @@ def _with_alphabet(m: Column) -> Column:
 
 def _with_sums(m: Column) -> Column:
     """Squared character counts; changes between the alphabet's halves and products of
-    neighbours, both over the string's character codes centred on their mean."""
+    neighbours, both over the string's character codes centred on their mean; for strings
+    without digits how far their letters are above the middle of BY_USE, in deviations."""
     count = lambda c: m["n"] - F.length(F.replace(m["body"], c, F.lit("")))
     squares = F.aggregate(F.split(m["alphabet"], ""), F.lit(0.0),
                           lambda total, c: total + count(c) * count(c))
@@ -106,20 +115,26 @@ def _with_sums(m: Column) -> Column:
         return F.struct(x.alias("last"), (state["turns"] + turned).alias("turns"),
                         (state["products"] + state["last"] * x).alias("products"))
 
+    letters = F.regexp_replace(F.lower(m["body"]), "[^a-z]", "")
+    middle, spread = (len(BY_USE) + 1) / 2, ((len(BY_USE) ** 2 - 1) / 12) ** 0.5
+    use = F.aggregate(F.split(letters, ""), F.lit(0.0), lambda total, c: total + F.position(c, F.lit(BY_USE)) - middle)
+    wordy = F.when(~F.contains(m["alphabet"], F.lit("0")), use / (spread * F.sqrt(F.length(letters))))
     zero = F.struct(F.lit(0.0).alias("last"), F.lit(0.0).alias("turns"), F.lit(0.0).alias("products"))
     return F.struct(m["start"].alias("start"), m["end"].alias("end"), m["n"].alias("n"), m["k"].alias("k"),
-                    squares.alias("squares"), F.aggregate(codes, zero, step).alias("order"))
+                    squares.alias("squares"), F.aggregate(codes, zero, step).alias("order"), wordy.alias("wordy"))
 
 
 def _with_p(m: Column) -> Column:
-    """The chance that a random string looks at least as uneven, over all three tests, for
+    """The chance that a random string looks at least as uneven, over all its tests, for
     each share of the allowance that the string's length gives it."""
     n, k, free = m["n"], m["k"], m["k"] - 1
     chi = k / n * m["squares"] - n
     uneven = (F.cbrt(chi / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
     runs = F.abs(m["order"]["turns"] - (n - 1) / 2) / F.sqrt((n - 1) / 4)
     serial = F.abs(m["order"]["products"]) / ((k * k - 1) / 12 * F.sqrt(n - 1))
-    p = 3 * F.least(_upper_tail(uneven), 2 * _upper_tail(runs), 2 * _upper_tail(serial))
+    tests = F.when(m["wordy"].isNull(), 3).otherwise(4)
+    # The least of the tests that were made: least() passes over null.
+    p = tests * F.least(_upper_tail(uneven), 2 * _upper_tail(runs), 2 * _upper_tail(serial), _upper_tail(m["wordy"]))
     return F.struct(m["start"].alias("start"), m["end"].alias("end"), n.alias("n"), p.alias("p"))
 
 
@@ -144,8 +159,8 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     texts get equal spans. A column of ``docs`` named ``secrets`` is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    mixed = lambda m: F.regexp_like(m["value"], F.lit("[0-9]")) & F.regexp_like(m["value"], F.lit("[A-Za-z]"))
-    runs = F.when(F.regexp_like(body, F.lit(RUN)), F.filter(_matches(body, RUN), mixed))
+    lettered = lambda m: F.regexp_like(m["value"], F.lit("[A-Za-z]"))
+    runs = F.when(F.regexp_like(body, F.lit(RUN)), F.filter(_matches(body, RUN), lettered))
     scanned = docs.withColumn("_runs", runs)
     for step in (_with_alphabet, _with_sums, _with_p):
         scanned = scanned.withColumn("_runs", F.transform("_runs", step))
