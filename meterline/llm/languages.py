@@ -26,6 +26,8 @@ from meterline.sources.tables import read_table
 
 UNKNOWN = "und"
 LONGEST = 5
+# However many languages there are, so many texts of each are used if it has them.
+LEAST_TEXTS = 100
 
 
 def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,28 +97,50 @@ def _counted(languages: list[str]):
     return count
 
 
+def _even_share(sizes: list[int], most: int) -> float:
+    """The limit per group at which groups of these sizes hold ``most`` members together."""
+    for k, size in enumerate(sorted(sizes)):
+        share = most / (len(sizes) - k)
+        if size > share:
+            return share
+        most -= size
+    return max(sizes)
+
+
 def fit_languages(labelled: DataFrame, max_texts: int = 3000, max_entries: int = 60_000) -> LanguageModel:
     """Fit a model on ``labelled`` (text, lang), where null languages are left out.
 
-    At most about ``max_texts`` texts are used, drawn evenly by a hash of the text, each of
-    them whole. Of the words and of each length of n-gram the ``max_entries`` most frequent
-    are kept. These two bounds keep the model's size independent of the corpus.
+    About ``max_texts`` different texts are used, each of them whole. They are shared out
+    evenly: a rare language gives all its texts, a common one a part drawn by a hash of the
+    text, but ``LEAST_TEXTS`` at least. Of the words and of each length of n-gram the
+    ``max_entries`` most frequent are kept, where every language counts the same. These
+    bounds keep the model's size independent of the corpus.
     """
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    per_lang = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    per_lang = {r["lang"]: r for r in labelled.groupBy("lang").agg(
+        F.approx_count_distinct(place).alias("texts"), F.min(place).alias("least")).collect()}
     languages = sorted(per_lang)
     if not languages:
         return LanguageModel([], [])
-    share = min(1.0, max_texts / max(1, sum(per_lang.values())))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
+    share = max(LEAST_TEXTS, _even_share([r["texts"] for r in per_lang.values()], max_texts))
+    # The text with the least hash is always drawn, so that no language is without one.
+    limits = {k: max(r["least"], int(min(1.0, share / r["texts"]) * (1 << 40))) for k, r in per_lang.items()}
+    limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
+    chosen = labelled.where(place <= F.element_at(limit, F.col("lang"))).distinct()
     counts = (chosen.mapInArrow(_counted(languages), "kind int, hash long, lang int, n long")
               .groupBy("kind", "hash").agg(*[
                   F.sum(F.when(F.col("lang") == k, F.col("n")).otherwise(0)).alias(f"n{k}")
-                  for k in range(len(languages))]))
-    totals: Column = sum((F.col(f"n{k}") for k in range(len(languages))), F.lit(0))
-    kept = top_k_per_group(counts, ["kind"], [totals.desc(), F.col("hash")], max_entries,
+                  for k in range(len(languages))])).persist()
+    sums = {r["kind"]: r for r in counts.groupBy("kind").agg(*[
+        F.sum(f"n{k}").alias(f"n{k}") for k in range(len(languages))]).collect()}
+    part = lambda k: F.col(f"n{k}") / F.element_at(F.create_map(*[
+        F.lit(x) for kind, r in sums.items() for x in (kind, float(max(r[f"n{k}"], 1)))]), F.col("kind"))
+    weight: Column = sum((part(k) for k in range(len(languages))), F.lit(0.0)) if sums else F.lit(0.0)
+    kept = top_k_per_group(counts, ["kind"], [weight.desc(), F.col("hash")], max_entries,
                            salt_col="hash", salt_buckets=32)
     rows, tables = kept.toPandas(), []
+    counts.unpersist()
     for kind in range(LONGEST + 1):
         of_kind = rows[rows["kind"] == kind].sort_values("hash", key=lambda x: x.to_numpy().view(np.uint64))
         n = of_kind[[f"n{k}" for k in range(len(languages))]].to_numpy(float)
