@@ -146,13 +146,14 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, keep: list[str] | Non
     New columns: ``n_words``; ``hits``, merged word spans covered by a window of ``window``
     item words that occurs in the text; ``items``, the ids of those items as text, sorted;
     ``longest_match`` in words. An item with fewer words is one window; null and empty
-    texts have no words and match nothing. ``keep`` names the columns that go along.
+    texts have no words and match nothing. An item without an id counts for ``hits`` and
+    ``longest_match``, but can't be listed in ``items``. ``keep`` names the columns that go along.
 
     Items go to the tasks in blocks of about ``block_chars`` characters; with more than one
     block the documents pass through one search after the other.
     """
     items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where(
-        "item_id is not null and text is not null")
+        "text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
     kept = docs.columns if keep is None else keep
@@ -175,7 +176,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, keep: list[str] | Non
         found = found.withColumns({"hits": _merged(F.array_sort("_hits")), "items": F.col("_items"),
                                    "longest_match": F.col("_longest")})
     names = [c for c in kept if c not in ("n_words", "hits", "items", "longest_match")]
-    return found.select(*names, "n_words", "hits", F.array_sort(F.array_distinct("items")).alias("items"),
+    return found.select(*names, "n_words", "hits", F.array_sort(F.array_distinct(F.array_compact("items"))).alias("items"),
                         "longest_match")
 
 
