@@ -159,29 +159,28 @@ def read_vocabulary(path: str | None = None) -> str:
 def frequent_words(docs: DataFrame, most: int) -> list[str]:
     """The ``most`` frequent words of all texts, each with the space before it.
 
-    Words are counted task by task; those that a task meets once are left out there, which
-    keeps names and slips from being shuffled.
+    Every occurrence counts. A task hands its counts on in parts, so that it never holds
+    more than a bounded number of different words.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: Counter[str] = Counter()
-        words: Counter[str] = Counter()
         find = regex.compile(PATTERN).findall
 
-        def settle() -> None:
+        def settled() -> pa.RecordBatch:
+            words: Counter[str] = Counter()
             for piece, n in pieces.items():
-                if n > 1:
-                    for word in find(" " + piece):
-                        words[word] += n
+                for word in find(" " + piece):
+                    words[word] += n
             pieces.clear()
+            return pa.RecordBatch.from_pydict({"word": list(words), "n": list(words.values())},
+                                              schema=pa.schema([("word", pa.string()), ("n", pa.int64())]))
 
         for batch in slices(batches, "text"):
             for text in batch.column("text").to_pylist():
                 pieces.update(text.split(" ") if text else ())
             if len(pieces) > 300_000:
-                settle()
-        settle()
-        yield pa.RecordBatch.from_pydict({"word": list(words), "n": list(words.values())},
-                                         schema=pa.schema([("word", pa.string()), ("n", pa.int64())]))
+                yield settled()
+        yield settled()
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]

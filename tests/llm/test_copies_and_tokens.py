@@ -111,6 +111,11 @@ def test_encoding_equals_the_library(spark, vocabulary):
             assert (row.token_ids, row.decoded) == (want, library.decode(want, skip_special_tokens=False))
 
 
+def test_words_spread_thinly_are_counted(spark):
+    docs = spark.range(0, 8, 1, 8).selectExpr("if(id = 0, 'thin thick thick', 'thin') as text")
+    assert bpe.frequent_words(docs, 5) == [" thin", " thick"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 127, 129, 32_769, 100_000])
 def test_entropy_coding_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 50_257).astype(np.uint32)
