@@ -22,8 +22,14 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_typed_scan(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Good lines of every extract typed by header name; bad lines go to the quarantine
     table ``<warehouse>/csv_quarantine`` (file, line number, column and reason)."""
-    warehouse = warehouse or run_folder(spark, "csv-typed")
-    checked = csv_lines.checked_by_header(_lines(spark, base_dir))
+    return typed_or_quarantined(_lines(spark, base_dir), warehouse or run_folder(spark, "csv-typed"))
+
+
+def typed_or_quarantined(lines: DataFrame, warehouse: str, closed_quotes: bool = False) -> DataFrame:
+    """Good ``lines`` typed by header name. All are parsed once into ``<warehouse>/csv_checked``;
+    from there the bad ones replace the table ``<warehouse>/csv_quarantine``."""
+    spark = lines.sparkSession
+    checked = csv_lines.checked_by_header(lines, closed_quotes)
     path = f"{warehouse}/csv_checked"
     checked.write.mode("overwrite").parquet(path)
     stored = spark.read.schema(checked.schema).parquet(path)

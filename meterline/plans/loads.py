@@ -51,7 +51,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
+def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType | str,
                            partition_by: tuple[str, ...] = ()) -> None:
     """Create an empty Parquet table at ``path`` unless one is already there. Only ever adds
     a file, so nothing stored at ``path`` can be lost."""
@@ -60,6 +60,12 @@ def create_table_if_absent(spark: SparkSession, path: str, schema: T.StructType,
          .partitionBy(*partition_by).parquet(path))
 
 
+def append_rows(rows: DataFrame, path: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
+    """Append ``rows`` to a table, with the descriptions of its columns in every file."""
+    described = [F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema]
+    rows.select(*described).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -121,7 +127,7 @@ def target_schema(rows: DataFrame, service: str, key: str = "hex",
     out = keyed_rows(rows, service, key).drop("source_file")
     if with_pickup_date:
         out = out.withColumn("pickup_date", F.to_date(pickup_col(service)))
-    return T.StructType([T.StructField(f.name, f.dataType, f.nullable,
+    return T.StructType([T.StructField(f.name, f.dataType, True,
                                        {"comment": COLUMN_COMMENTS[f.name]}) for f in out.schema])
 
 
@@ -192,9 +198,8 @@ def load_month_relational(spark: SparkSession, base_dir: str, warehouse: str,
     new = new_month_rows(spark, staged, read_target(spark, target, schema), service, year, month,
                          by_partition=False)
     seen = Observation(f"merge_{service}_{year}_{month}_{uuid.uuid4().hex[:8]}")
-    (new.observe(seen, F.count(F.lit(1)).alias("inserted"))
-     .sortWithinPartitions(pickup_col(service))
-     .write.mode("append").parquet(target))
+    append_rows(new.observe(seen, F.count(F.lit(1)).alias("inserted"))
+                .sortWithinPartitions(pickup_col(service)), target, schema)
     return {"file": monthly_file_name(service, year, month),
             "rows_read": read_obs.get["rows"], "rows_inserted": seen.get["inserted"]}
 
@@ -224,6 +229,19 @@ def monthly_loads_in_order(spark: SparkSession, base_dir: str, warehouse: str |
     return read_target(spark, f"{warehouse}/{service}_tripdata", schema)
 
 
+def new_range_rows(spark: SparkSession, rows: DataFrame, target: DataFrame, service: str,
+                   by_partition: bool) -> DataFrame:
+    """The ``rows`` of a range of files that a target still lacks: those whose key no other file
+    brought, less those that an earlier backfill of the same files wrote before it stopped."""
+    if target.isEmpty():
+        return rows
+    known = pruned_target(spark, rows, target, service, by_partition)
+    held = known.select(F.col("unique_row_id").alias("_key"), F.col("filename").alias("_file")).distinct()
+    new = rows.join(held, (F.col("unique_row_id") == F.col("_key")) & (F.col("filename") != F.col("_file")), "left_anti")
+    files = rows.select("filename").distinct()
+    return missing_rows(new, known.join(files, "filename", "left_semi"), "unique_row_id")
+
+
 def backfill_months(spark: SparkSession, base_dir: str, warehouse: str | None = None,
                     service: str = "yellow", first: str | None = None,
                     last: str | None = None) -> DataFrame:
@@ -233,8 +251,9 @@ def backfill_months(spark: SparkSession, base_dir: str, warehouse: str | None =
     The range's rows are fingerprinted once into a staging table
     ``<warehouse>/<service>_backfill_staging`` (which also cuts the lineage of the
     merge). For each key the rows of the earliest file in the range that holds it are
-    kept (a per-key minimum joined back on the key), and of those only keys the target
-    lacks are appended, so rerunning a range adds nothing. Returns the target table.
+    kept (a per-key minimum joined back on the key), and of those only rows the target
+    lacks are appended: rerunning a range adds nothing, or what a stopped run had not written
+    yet. Returns the target table.
     """
     warehouse = warehouse or run_folder(spark, "backfill")
     trips = read_trips(spark, base_dir, service)
@@ -251,8 +270,8 @@ def backfill_months(spark: SparkSession, base_dir: str, warehouse: str | None =
     keyed.write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(keyed.schema).parquet(staging)
     first_rows = earliest_file_rows(staged, "unique_row_id", "_fm").drop("_fm", "source_file")
-    new = insert_only_new(first_rows, read_target(spark, target, schema), "unique_row_id")
-    new.sortWithinPartitions(pickup_col(service)).write.mode("append").parquet(target)
+    new = new_range_rows(spark, first_rows, read_target(spark, target, schema), service, by_partition=False)
+    append_rows(new.sortWithinPartitions(pickup_col(service)), target, schema)
     return read_target(spark, target, schema)
 
 
@@ -323,9 +342,8 @@ def load_month_warehouse(spark: SparkSession, base_dir: str, warehouse: str,
     new = new_month_rows(spark, staged, read_target(spark, target, schema), service, year, month,
                          by_partition=True)
     seen = Observation(f"wh_{service}_{year}_{month}_{uuid.uuid4().hex[:8]}")
-    (new.hint("rebalance", "pickup_date")
-     .observe(seen, F.count(F.lit(1)).alias("inserted"))
-     .write.mode("append").partitionBy("pickup_date").parquet(target))
+    append_rows(new.hint("rebalance", "pickup_date").observe(seen, F.count(F.lit(1)).alias("inserted")),
+                target, schema, ("pickup_date",))
     return {"file": monthly_file_name(service, year, month), "rows_inserted": seen.get["inserted"]}
 
 
@@ -356,8 +374,9 @@ def pruned_target(spark: SparkSession, batch: DataFrame, target: DataFrame, serv
     A batch row with a pickup and a dropoff shares its key only with rows of the same
     pickup text (the key text has fixed-width timestamps; only a missing timestamp lets
     the concatenation shift), so only target rows picked up on the batch's pickup days can
-    match. A row that lacks a timestamp can match only rows that lack one too; those are
-    kept when the batch has any. With ``by_partition`` the target is partitioned by
+    match. A row without a pickup has the key text of one picked up when it ended and without
+    a dropoff, so its dropoff day counts as well; and if the batch lacks any timestamp, rows
+    that lack one are kept. With ``by_partition`` the target is partitioned by
     ``pickup_date`` and other partitions are pruned; otherwise the days become pickup-time
     ranges pushed to the Parquet scan (the loads write each append sorted by pickup, so row
     groups cover narrow time ranges). Many scattered days are joined into at most
@@ -366,7 +385,7 @@ def pruned_target(spark: SparkSession, batch: DataFrame, target: DataFrame, serv
     """
     pickup, dropoff = F.col(pickup_col(service)), F.col(dropoff_col(service))
     summary = batch.agg(F.count_if(pickup.isNull() | dropoff.isNull()).alias("missing"),
-                        F.collect_set(F.to_date(pickup)).alias("days")).first()
+                        F.collect_set(F.to_date(F.coalesce(pickup, dropoff))).alias("days")).first()
     days = summary.days
     if by_partition:
         wanted = F.col("pickup_date").isin(days) if days else F.lit(False)
@@ -377,7 +396,7 @@ def pruned_target(spark: SparkSession, batch: DataFrame, target: DataFrame, serv
             lo, hi = runs[k][0], runs[min(k + step, len(runs)) - 1][1]
             wanted = wanted | ((pickup >= _wall(lo)) & (pickup < _wall(hi)))
     if summary.missing > 0:
-        wanted = wanted | pickup.isNull() | dropoff.isNull()
+        wanted = wanted | (F.col("pickup_date").isNull() if by_partition else pickup.isNull() | dropoff.isNull())
     return target.where(wanted)
 
 
@@ -465,7 +484,7 @@ def backfill_warehouse(spark: SparkSession, base_dir: str, warehouse: str | None
     """Warehouse-style backfill of the months ``first``..``last`` ('YYYY-MM',
     inclusive) into the day-partitioned target, with the result of loading them one by
     one: per five-field key, the rows of the earliest file in the range; keys already
-    in the target are skipped. Returns the target table."""
+    in the target are skipped. A stopped run can be repeated. Returns the target table."""
     warehouse = warehouse or run_folder(spark, "backfill-wh")
     trips = read_trips(spark, base_dir, service)
     fm = file_month(F.col("source_file"))
@@ -482,12 +501,27 @@ def backfill_warehouse(spark: SparkSession, base_dir: str, warehouse: str | None
     staged = spark.read.schema(keyed.schema).parquet(staging)
     first_rows = (earliest_file_rows(staged, "unique_row_id", "_fm").drop("_fm", "source_file")
                   .withColumn("pickup_date", F.to_date(pickup_col(service))))
-    new = insert_only_new(first_rows, read_target(spark, target, schema), "unique_row_id")
-    (new.hint("rebalance", "pickup_date").write.mode("append")
-     .partitionBy("pickup_date").parquet(target))
+    new = new_range_rows(spark, first_rows, read_target(spark, target, schema), service, by_partition=True)
+    append_rows(new.hint("rebalance", "pickup_date"), target, schema, ("pickup_date",))
     return read_target(spark, target, schema)
 
 
+def warehouse_data_dictionary(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load both services' months into the day-partitioned warehouse tables, then list their columns:
+    table_name, position (from 1), column_name, description and filled, the number of rows with a
+    value. Descriptions are read from the stored tables, which keep them with their columns."""
+    warehouse = warehouse or run_folder(spark, "dictionary")
+    parts = []
+    for service in LAYOUTS:
+        backfill_warehouse(spark, base_dir, warehouse, service)
+        stored = spark.read.parquet(f"{warehouse}/{service}_tripdata_wh").drop("pickup_date")
+        about = [(f"{service}_tripdata", i, f.name, f.metadata.get("comment")) for i, f in enumerate(stored.schema, 1)]
+        columns = spark.createDataFrame(about, "table_name string, position int, column_name string, description string")
+        filled = stored.agg(*[F.count(c).alias(c) for c in stored.columns]).unpivot([], stored.columns, "column_name", "filled")
+        parts.append(columns.join(F.broadcast(filled), "column_name").select(*columns.columns, "filled"))
+    return parts[0].unionByName(parts[1])
+
+
 def earlier_month(year: int, month: int) -> str:
     """'YYYY-MM' of the month before ``year``-``month``."""
     return f"{year - (month == 1):04d}-{(month - 2) % 12 + 1:02d}"
@@ -548,6 +582,22 @@ FROM yellow_trips WHERE source_file = 'yellow_tripdata_2024-11.csv.gz'
 
 TRIPS_BY_PICKUP_DAY_SQL = "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_trips"
 
+
+
+def _filled_sql(service: str, prefix: str) -> str:
+    columns = ["unique_row_id", "filename", *LAYOUTS[service]]
+    counts = ", ".join(f"({i}, '{c}', count({c}))" for i, c in enumerate(columns, 1))
+    return f"""
+SELECT '{service}_tripdata' AS table_name, CAST(c[1] AS INTEGER) AS position, c[2] AS column_name, c[3] AS filled FROM (
+  SELECT unnest([{counts}]) AS c FROM (
+    SELECT *, MIN(fm) OVER (PARTITION BY unique_row_id) AS first_fm FROM (
+      SELECT *, {binary_key_sql(prefix)} AS unique_row_id, source_file AS filename, {FILE_MONTH_SQL} AS fm FROM {service}_trips))
+  WHERE fm = first_fm)"""
+
+
+# How often each column of the loaded warehouse tables is filled; the descriptions are left out.
+WAREHOUSE_DATA_DICTIONARY_SQL = _filled_sql("yellow", "tpep_") + " UNION ALL " + _filled_sql("green", "lpep_")
+
 ZONE_LOOKUP_LOAD_SQL = """
 SELECT LocationID,
        CASE WHEN Borough IN ('NA', 'N/A') THEN NULL ELSE Borough END AS Borough,

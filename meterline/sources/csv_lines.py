@@ -112,10 +112,11 @@ def with_headers(lines: DataFrame) -> DataFrame:
             .withColumn("service", service_of(F.col("source_file"))))
 
 
-def checked_by_header(lines: DataFrame) -> DataFrame:
+def checked_by_header(lines: DataFrame, closed_quotes: bool = False) -> DataFrame:
     """Every data line with its typed values and ``_bad_column`` / ``_bad_reason``
     (NULL for a good line): the first failing check. A file without a header comes first
-    (``no_header``), then the field count, then columns in the file's header order.
+    (``no_header``), then the field count, then columns in the file's header order. With
+    ``closed_quotes`` a line whose last quote is never closed is bad (``open_quote``), too.
 
     The work is laid out as successive projections (header positions, then raw field
     text, then parsed numbers, then values and reasons), each referring to the
@@ -126,7 +127,9 @@ def checked_by_header(lines: DataFrame) -> DataFrame:
     header, fields = F.col("_header"), F.col("_fields")
     keys = ["source_file", "line_no", "service"]
     names = TYPED_COLUMNS
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     line_reason = (F.when(header.isNull(), "no_header")
+                   .when(F.lit(closed_quotes) & (quotes % 2 == 1), "open_quote")
                    .when(F.size(fields) != F.size(header), "field_count"))
     positions = data.select(*keys, line_reason.alias("_line_reason"), "_fields",
                             *[_header_position(header, n).alias(f"_p_{n}") for n in names])

@@ -13,7 +13,7 @@ gzip reader must.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.broadcast import broadcast_if_small
@@ -25,14 +25,29 @@ from meterline.sources.zones import clean_zones
 MAX_BROADCAST_SPLITS = 1_000_000
 
 
+def without_return(line: Column) -> Column:
+    """A line cut at LF, without the CR of a CRLF."""
+    return F.regexp_replace(line, r"\r$", "")
+
+
+def text_lines(files: DataFrame) -> DataFrame:
+    """The lines of whole text files (source_file, content) as :func:`read_csv_lines` gives them.
+
+    A file is cut by one task. Its lines are then spread, so that one very large file doesn't
+    leave all further work on them to that task."""
+    text = F.regexp_replace(F.col("content"), r"\n\z", "")
+    cut = files.select("source_file", F.posexplode(F.split(text, "\n", -1)).alias("line_no", "line"))
+    return cut.select("source_file", F.col("line_no").cast("long"), without_return(F.col("line")).alias("line")).hint("rebalance")
+
+
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every line of the given text files (plain or .gz) as (source_file, line_no,
-    line), line_no counting from 0 within each file, line terminators removed. The lines are
-    stored in a folder of their own for this."""
-    read = (spark.read.text(paths)
+    line), line_no counting from 0 within each file. Lines end at LF or CRLF, which is removed.
+    The lines are stored in a folder of their own for this."""
+    read = (spark.read.text(paths, lineSep="\n")
            .select(F.col("_metadata.file_path").alias("source_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_mid"), F.col("value").alias("line")))
+                   F.monotonically_increasing_id().alias("_mid"), without_return(F.col("value")).alias("line")))
     stored = f"{run_folder(spark, 'file-lines')}/lines"
     read.write.parquet(stored)
     raw = spark.read.schema(read.schema).parquet(stored)
