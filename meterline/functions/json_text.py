@@ -19,26 +19,51 @@ _NUMBER_TOKEN = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+# Stands before a number inside the quotes put around it, so that the quotes can be taken off
+# again. Unicode reserves this character for such internal use; it never stands for text.
+_MARK = "\ufdd0"
+
+# Only text with this could close one frame of :func:`is_json` and open another.
+_NEXT_ARRAY = r"\]\s*,\s*\["
+
+
 def is_json(text: Column) -> Column:
     """True when ``text`` is exactly one JSON value; false for anything else and for NULL.
 
     The text is read as the only element of an inner array that another array follows. Text
-    after the value, or a bracket too many, breaks that frame."""
+    after the value, or a bracket too many, breaks that frame. Text made to close the frame
+    itself breaks a second one of another shape."""
     frame = F.from_json(F.concat(F.lit("[["), text, F.lit("],[]]")), "array<array<string>>", STRICT)
-    return F.coalesce(F.transform(frame, F.size) == F.array(F.lit(1), F.lit(0)), F.lit(False))
+    other = F.from_json(F.concat(F.lit('{"k":['), text, F.lit('],"z":[]}')), "struct<k: array<string>, z: array<string>>", STRICT)
+    fits = F.transform(frame, F.size) == F.array(F.lit(1), F.lit(0))
+    fits_other = (F.size(other["k"]) == 1) & (F.size(other["z"]) == 0)
+    return F.coalesce(F.when(fits & text.rlike(_NEXT_ARRAY), fits_other).otherwise(fits), F.lit(False))
 
 
-def read_json(text: Column, schema: str) -> Column:
-    """``text`` read by ``schema``, whose scalars should be strings: numbers keep their
-    spelling. NULL when the text is not valid JSON or has another shape."""
-    quoted = F.regexp_replace(text, _NUMBER_TOKEN, '$1"$2"')
+def read_marked(text: Column, schema: str) -> Column:
+    """``text`` read by ``schema``, whose scalars should be strings. Numbers are marked, also in
+    nested JSON text; :func:`members` and :func:`as_written` give them as written. NULL when
+    the text is not valid JSON or has another shape."""
+    quoted = F.regexp_replace(text, _NUMBER_TOKEN, f'$1"{_MARK}$2"')
     return F.when(is_json(text), F.from_json(quoted, schema, STRICT))
 
 
+def as_written(text: Column) -> Column:
+    """A value without the marks and the quotes that :func:`read_marked` put around numbers."""
+    plain = F.regexp_replace(text, f'"{_MARK}([^"]*)"|{_MARK}', "$1")
+    return F.when(text.contains(_MARK), plain).otherwise(text)
+
+
+def read_json(text: Column, schema: str = "map<string,string>") -> Column:
+    """The members of a JSON object as a map from key to text, numbers with their spelling. NULL
+    when the text is not valid JSON or no object."""
+    return F.transform_values(read_marked(text, schema), lambda _, value: as_written(value))
+
+
 def members(text: Column) -> Column:
-    """The members of a JSON object that ``read_json`` returned as text, as a map from key to
-    text. A JSON null is an entry holding NULL; anything but an object gives NULL."""
-    return F.from_json(text, "map<string,string>", STRICT)
+    """The members of a JSON object inside what :func:`read_marked` returned, as a map from key
+    to text. A JSON null is an entry holding NULL; anything but an object gives NULL."""
+    return F.transform_values(F.from_json(text, "map<string,string>", STRICT), lambda _, value: as_written(value))
 
 
 def has_member(fields: Column, key: str) -> Column:

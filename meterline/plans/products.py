@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.json_text import as_double, as_whole, has_member, is_json, members, read_json
+from meterline.functions.json_text import as_double, as_whole, has_member, is_json, members, read_marked
 from meterline.functions.money import cents
 from meterline.operators.parallelism import spread
 from meterline.session import run_folder
@@ -26,7 +26,7 @@ DEFAULT_KEYS = ("brand", "price")
 def parsed_feeds(feeds: DataFrame) -> DataFrame:
     """Feeds with ``_products``, the JSON text of each element of the products array (NULL
     when the body is not valid JSON or has no such array at the top level)."""
-    products = read_json(F.col("body"), "struct<products: array<string>>")["products"]
+    products = read_marked(F.col("body"), "struct<products: array<string>>")["products"]
     return spread(feeds).withColumn("_products", products)
 
 

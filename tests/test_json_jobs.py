@@ -100,6 +100,7 @@ def test_registry_jobs(spark, workdir):
 # Made-up bodies: what only a lenient reader takes for JSON, then odd but valid ones.
 @pytest.mark.parametrize("body, valid", [
     ('{"a": 1} oops', False), ('{"a": 1}}', False), ('{"a": 1}]', False), ("{'a': 1}", False),
+    ('{"products":[]}],[]], oops', False), ('1],"z":[]} oops', False), ('1],[]', False), ("[[1], [2]]", True),
     ('{"a": NaN}', False), ('{"a": 01}', False), ('{"a": 1,}', False), ("1, 2", False), ("", False),
     (None, False), ('{"a": 1, "a": 2}', True), ("[1, 2]", True), ("null", True), (' {"a": "}"} ', True)])
 def test_only_one_whole_json_value_is_valid(spark, body, valid):
@@ -111,10 +112,19 @@ def test_numbers_keep_their_spelling_and_strings_their_digits(spark):
     body = '{"a": 59.10, "b": "5 \\"6", "c": [1.0, -2e3], "d": "\\"7", "e": 1e2, "f": null, "g": "8"}'
     row = (spark.createDataFrame([(body,)], "body string")
            .select(read_json(F.col("body"), "map<string,string>").alias("m")).first())
-    assert row.m == {"a": "59.10", "b": '5 "6', "c": '["1.0","-2e3"]', "d": '"7', "e": "1e2",
+    assert row.m == {"a": "59.10", "b": '5 "6', "c": '[1.0,-2e3]', "d": '"7', "e": "1e2",
                      "f": None, "g": "8"}
 
 
+def test_nested_numbers_are_exported_as_written(spark, workdir):
+    base = f"{workdir}/tables"
+    body = """{"products": [{"dimensions": {"width": 1.50, "note": "2.50 \\"3\\"", "deep": [{"x": -2e3}, 7]}, "tags": ["1.0", 1.0]}]}"""
+    write_table(spark, base, "product_feeds", [(1, T, "u", body)], FEED_SCHEMA)
+    (row,) = products.products_json_export(spark, base, f"{workdir}/out", ("dimensions", "tags", "price")).collect()
+    assert row.dimensions == """{"width":1.50,"note":"2.50 \\"3\\"","deep":[{"x":-2e3},7]}"""
+    assert (row.tags, row.price) == ('["1.0",1.0]', "N/A")
+
+
 def test_feeds_after_lenient_json_give_no_products(spark, workdir):
     bodies = ['{"products": [{"brand": "A", "price": 1e2}]}', '{"products": [{"brand": "B"}]} oops',
               "{'products': [{'brand': 'C'}]}", '{"products": [{"brand": "D", "price": NaN}]}',
