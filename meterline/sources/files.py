@@ -79,3 +79,28 @@ def read_text_documents(spark: SparkSession, paths: str | list[str]) -> DataFram
     the whole text."""
     return (spark.read.text(paths, wholetext=True)
             .select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("body")))
+
+
+# Ends each document of a packed file. The control character "record separator" occurs in no valid
+# JSON text, and hardly in others.
+SEPARATOR = "\x1e"
+
+
+def read_packed_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Documents of files that hold many each, as (name, body).
+
+    A document has its name in the first line, then its text, and ends with a record separator.
+    Such files are split between tasks like any others, and a cluster lists few of them where
+    one file for each document would be millions."""
+    record, end = F.col("value"), F.instr("value", "\n")
+    return spark.read.text(paths, lineSep=SEPARATOR).select(
+        F.when(end > 0, F.substring(record, F.lit(1), end - 1)).otherwise(record).alias("name"),
+        F.when(end > 0, F.substring(record, end + 1, F.length(record))).otherwise("").alias("body"))
+
+
+def write_packed_documents(documents: DataFrame, path: str) -> None:
+    """Write (name, body) to files for :func:`read_packed_documents`. Names must not hold a line
+    break, nor either of them a record separator; such documents stop the write."""
+    broken = F.col("name").contains("\n") | F.concat("name", "body").contains(SEPARATOR)
+    record = F.when(broken, F.raise_error(F.lit("document cannot be packed"))).otherwise(F.concat("name", F.lit("\n"), "body"))
+    documents.select(record.alias("value")).write.text(path, lineSep=SEPARATOR)

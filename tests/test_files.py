@@ -1,10 +1,12 @@
 """File readers: extracts written as plain and gzip text files read back exactly."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.sources import csv_lines
 from meterline.sources.files import (
-    read_csv_lines, read_json_documents, read_text_documents, read_zone_lookup_csv,
+    read_csv_lines, read_json_documents, read_packed_documents, read_text_documents, read_zone_lookup_csv,
+    write_packed_documents,
 )
 from tests.helpers import rows_of
 
@@ -99,3 +101,19 @@ def test_raw_landing_one_file_per_extract_and_replacement(spark, workdir):
             assert lines == [f"A{i}" for i in range(5)]
         else:
             assert lines == [f"b{i}" for i in range(30)]
+
+
+def test_many_documents_in_few_files(spark, workdir):
+    rows = [("a", "one\r\n\ntwo\n"), ("b/ü", ""), ("c", "\n"), ("d", "x" * 100_000 + "é")] + [(f"n{i}", f"{i}\n") for i in range(500)]
+    write_packed_documents(spark.createDataFrame(rows, "name string, body string").repartition(3), f"{workdir}/packed")
+    assert len(spark.read.text(f"{workdir}/packed").inputFiles()) <= 3
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert rows_of(read_packed_documents(spark, f"{workdir}/packed").collect()) == rows_of(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_documents_with_a_separator_are_refused(spark, workdir):
+    with pytest.raises(Exception, match="cannot be packed"):
+        write_packed_documents(spark.createDataFrame([("a", "b\x1ec")], "name string, body string"), f"{workdir}/packed")
