@@ -158,3 +158,13 @@ def test_vector_search_recall(spark):
         hits += len({r.vec_id for r in found if r.query_id == q} & set(want))
     assert hits / 150 >= 0.9
     assert {r.query_id for r in found} == set(range(0, 1500, 50))
+
+
+def test_candidate_links_grow_with_a_group_not_with_its_square():
+    # Near copies share most signatures, each of them with a somewhat different part of the group.
+    def links(n):
+        rng = random.Random(n)
+        rows = sorted((s << 12 | s << 1, key) for s in range(1, 31) for key in range(n) if rng.random() < 0.7)
+        batch = pa.RecordBatch.from_pydict({"signature": [s for s, _ in rows], "set": [key for _, key in rows]})
+        return {(a, b) for found in near_duplicates._meet(iter([batch])) for a, b in zip(*(found.column(c).to_pylist() for c in "ab"))}
+    assert len(links(4000)) < 5 * len(links(1000)) < 5 * 8000
