@@ -9,7 +9,7 @@ number of filters alone, not on the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.session import run_folder
@@ -32,7 +32,7 @@ WITH RECURSIVE steps AS (
          s.mask & f.bit != 0 AND s.mask & s.applied = 0,
          s.mask & f.bit != 0 AND s.mask & s.applied != 0,
          s.mask = f.bit
-  FROM steps s JOIN {filters} f ON s.applied & f.bit = 0
+  FROM steps s JOIN {unused} f ON s.applied = f.applied
 ),
 counted AS (
   SELECT part, prefix, step, letter,
@@ -84,10 +84,10 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     kind = ["copy", "part", "mask", "good", "toxic"]
     by_text = (masked.join(marks, "doc_id", "left").groupBy("doc_id", *kind).agg(F.count("*").alias("n"))
                .groupBy(*kind).agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "n")).alias("first")))
-    least = by_text.groupBy("copy").agg(F.min("first.doc_id").alias("least"))
+    by_text = by_text.withColumn("least", F.min("first.doc_id").over(Window.partitionBy("copy")))
     original = (F.when(F.col("copy").isNull(), F.col("n"))
                 .when(F.col("first.doc_id") == F.col("least"), F.col("first.n")).otherwise(0))
-    cells = by_text.join(least, "copy", "left").select("part", "good", "toxic", F.inline(F.array(
+    cells = by_text.select("part", "good", "toxic", F.inline(F.array(
         F.struct(F.col("mask").alias("mask"), original.alias("docs")),
         F.struct((F.col("mask") + bit(COPY)).alias("mask"), (F.col("n") - original).alias("docs")))))
     return cells.where("docs > 0").groupBy("part", "mask").agg(
@@ -111,8 +111,9 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     folder = f"{run_folder(spark, 'filter-audit')}/cells"
     failure_counts(docs, labels).write.parquet(folder)
     cells = spark.read.parquet(folder)
-    filters = spark.createDataFrame([(letter, bit(letter)) for letter in LETTERS], "letter string, bit int")
-    return spark.sql(ORDERS_SQL, cells=cells, masks=cells.select("mask").distinct(), filters=filters, n=len(LETTERS))
+    unused = spark.createDataFrame([(applied, letter, bit(letter)) for applied in range(1 << len(LETTERS))
+                                    for letter in LETTERS if not applied & bit(letter)], "applied int, letter string, bit int")
+    return spark.sql(ORDERS_SQL, cells=cells, masks=cells.select("mask").distinct(), unused=unused, n=len(LETTERS))
 
 
 def filter_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
