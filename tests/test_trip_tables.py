@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from meterline.plans import loads, settled, under_way, vectors
+from meterline.plans import loads, reconcile, settled, under_way, vectors
 from meterline.sources.trips import COLUMN_TYPES, COMMON_COLUMNS, GREEN_COLUMNS, YELLOW_COLUMNS
 from tests.helpers import assert_matches_sql, rows_of, write_table
 
@@ -15,7 +15,7 @@ AT = dt.datetime(2024, 3, 1, 9)
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", [
     (settled, "settled_trips"), (under_way, "peak_trips_under_way"), (under_way, "cabs_needed_by_zone"),
-    (vectors, "stored_vector_search"), (loads, "warehouse_data_dictionary")])
+    (vectors, "stored_vector_search"), (reconcile, "load_differences"), (loads, "warehouse_data_dictionary")])
 def test_matches_reference_sql(spark, data_root, sample, module, name):
     base = f"{data_root}/{sample}"
     found = getattr(module, name)(spark, base)
