@@ -32,7 +32,8 @@ from meterline.sources.tables import read_table
 # Tokens before merging: contractions, then runs of letters, numbers or other characters
 # with the space before them, then white space.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SLICE_BYTES = 1 << 20
+# Above every merge, and the part of a merge that holds the new id.
+NEVER, LOW = 1 << 62, (1 << 32) - 1
 
 
 @cache
@@ -51,11 +52,16 @@ class Vocabulary:
         file = json.loads(text)
         model = file["model"]
         self.ids: dict[str, int] = model["vocab"]
-        pairs = (tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"])
-        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        # What two neighbouring ids become, with the rank of their merge above it, so that
+        # the smallest value is the next merge. A pair is one number as well: both hash fast.
+        self.joined: dict[int, int] = {}
+        for rank, merge in enumerate(model["merges"]):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            self.joined[self.ids[left] << 32 | self.ids[right]] = rank << 32 | self.ids[left + right]
         self.special = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
-        self.letters = byte_letters()
-        byte_of = {c: b for b, c in enumerate(self.letters)}
+        letters = byte_letters()
+        self.byte_ids = [self.ids[c] for c in letters]
+        byte_of = {c: b for b, c in enumerate(letters)}
         tokens = [b""] * (max([*self.ids.values(), *self.special.values()]) + 1)
         for token, i in self.ids.items():
             tokens[i] = bytes(byte_of[c] for c in token) if token not in self.special else token.encode()
@@ -68,38 +74,38 @@ class Vocabulary:
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word: the best-ranked neighbours are joined until none can be."""
-        parts = [self.letters[b] for b in word]
-        if len(parts) > 64:
-            return [self.ids[p] for p in self._merge_long(parts)]
-        ranks, never = self.ranks.get, len(self.ranks)
-        options = [ranks(pair, never) for pair in zip(parts, parts[1:])]
-        while options and (best := min(options)) < never:
+        ids = [self.byte_ids[b] for b in word]
+        if len(ids) > 64:
+            return self._merge_long(ids)
+        joined = self.joined.get
+        options = [joined(a << 32 | b, NEVER) for a, b in zip(ids, ids[1:])]
+        while options and (best := min(options)) < NEVER:
             i = options.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del options[i]
+            ids[i] = new = best & LOW
+            del ids[i + 1], options[i]
             if i:
-                options[i - 1] = ranks((parts[i - 1], parts[i]), never)
+                options[i - 1] = joined(ids[i - 1] << 32 | new, NEVER)
             if i < len(options):
-                options[i] = ranks((parts[i], parts[i + 1]), never)
-        return [self.ids[p] for p in parts]
+                options[i] = joined(new << 32 | ids[i + 1], NEVER)
+        return ids
 
-    def _merge_long(self, parts: list[str]) -> list[str]:
+    def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a queue of pairs, for words where trying all pairs anew is slow."""
-        after, before = [*range(1, len(parts)), -1], [-1, *range(len(parts) - 1)]
-        pair = lambda i: (parts[i], parts[after[i]]) if after[i] >= 0 else None
-        queue = [(self.ranks[pair(i)], i, pair(i)) for i in range(len(parts) - 1) if pair(i) in self.ranks]
+        after, before = [*range(1, len(ids)), -1], [-1, *range(len(ids) - 1)]
+        option = lambda i: self.joined.get(ids[i] << 32 | ids[after[i]], NEVER) if after[i] >= 0 else NEVER
+        queue = [(best, i) for i in range(len(ids)) if (best := option(i)) < NEVER]
         heapq.heapify(queue)
         while queue:
-            _, i, was = heapq.heappop(queue)
-            if parts[i] and pair(i) == was:
+            best, i = heapq.heappop(queue)
+            if ids[i] >= 0 and option(i) == best:
                 j = after[i]
-                parts[i], parts[j], after[i] = parts[i] + parts[j], "", after[j]
+                ids[i], ids[j], after[i] = best & LOW, -1, after[j]
                 if after[i] >= 0:
                     before[after[i]] = i
                 for k in (before[i], i):
-                    if k >= 0 and pair(k) in self.ranks:
-                        heapq.heappush(queue, (self.ranks[pair(k)], k, pair(k)))
-        return [p for p in parts if p]
+                    if k >= 0 and (best := option(k)) < NEVER:
+                        heapq.heappush(queue, (best, k))
+        return [i for i in ids if i >= 0]
 
     def encode(self, text: str, lexicon: Lexicon | None = None) -> list[int]:
         """Ids of a text; its words are looked up in ``lexicon`` and else merged."""
@@ -157,10 +163,11 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def frequent_words(docs: DataFrame, most: int) -> list[str]:
-    """The ``most`` frequent words of all texts, each with the space before it.
+    """The most frequent words of all texts, each with the space before it, ``most`` at the most.
 
-    Every occurrence counts. A task hands its counts on in parts, so that it never holds
-    more than a bounded number of different words.
+    Every occurrence counts. Words that occur about equally often are taken together or not
+    at all, and those that occur once never, so only the words taken reach the driver. A task
+    hands its counts on in parts and never holds more than a bounded number of them.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: Counter[str] = Counter()
@@ -182,8 +189,21 @@ def frequent_words(docs: DataFrame, most: int) -> list[str]:
                 yield settled()
         yield settled()
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(most).collect()]
+    folder = run_folder(docs.sparkSession, "word-counts")
+    (docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+     .where("n > 1").write.parquet(folder))
+    counts = docs.sparkSession.read.parquet(folder)
+    # Counts in classes of three leading digits: a few thousand rows, however large the corpus.
+    scale = F.pow(F.lit(10.0), F.greatest(F.length(F.col("n").cast("string")) - 3, F.lit(0))).cast("long")
+    classes = counts.groupBy((F.floor(F.col("n") / scale) * scale).alias("least")).count().collect()
+    least, taken = None, 0
+    for row in sorted(classes, reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["least"]
+    words = [] if least is None else counts.where(F.col("n") >= least).collect()
+    return [r["word"] for r in sorted(words, key=lambda r: (-r["n"], r["word"]))]
 
 
 def share_lexicon(docs: DataFrame, vocabulary: str, most: int = 100_000) -> str:
