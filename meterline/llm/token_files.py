@@ -41,7 +41,8 @@ def _encoder(vocabulary: str) -> PieceEncoder:
     special = [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
     letter, merge = byte_letters().__getitem__, tokenizer.model.tokenize
     return PieceEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
-                        lambda word: [t.id for t in merge("".join(map(letter, word.encode())))], special)
+                        lambda word: [t.id for t in merge("".join(map(letter, word.encode())))],
+                        special, limit=400_000)
 
 
 def _pack(vocabulary: str) -> str:
