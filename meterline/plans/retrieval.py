@@ -4,31 +4,33 @@ Texts are compared as term-count vectors: tokens are lower-cased maximal runs of
 letters and digits, and a text's vector counts each distinct token. The score of a
 page for a question is the cosine of their vectors.
 
-Scoring is a sparse matrix product done as a join: the index holds one row per
-(page, term) with the term count and the page's vector norm, each question is exploded
-into (question, term, count), the two are joined on the term, and the partial products
-are summed per (question, page). Only pages sharing at least one term with a question
-are ever scored.
+Scoring is a sparse matrix product. The texts of the index are packed into blocks, each an
+inverted index of its own: for every term the texts that hold it, and how often. Questions
+are packed in the same way, and every block of questions meets every block of texts. The
+products are summed inside the task, which passes on only the best k texts of each question,
+so what is moved grows with the index and the number of questions, not with the number of
+pairs that share a term.
 
 The index is laid out by page: texts are hash-partitioned by id once, and counting,
-norms and the join to the norms all reuse that partitioning. When the questions' term
-table is small enough (checked by counting it) it is broadcast, so every task joins its
-own pages' terms with all questions and sums the products per (question, page) before
-anything is shuffled: only one row per scored pair leaves a task. Beyond that size the
-questions are joined with a shuffle on the term, where a term held by many pages is a
-skewed key that adaptive execution splits across tasks. The top k per question is taken
-in two rounds over hash buckets of the page id, so a question that matches every page
-is ranked by many tasks, not one.
+norms and packing all reuse that partitioning. The questions' blocks are broadcast when their
+term table is small enough (checked by counting it). Beyond that size the blocks of both
+sides are paired without a broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterline.functions.tokens import tokens
 from meterline.operators.broadcast import broadcast_if_small
@@ -37,9 +39,10 @@ from meterline.session import run_folder
 from meterline.sources.tables import read_table
 
 TOP_K = 3
-RANK_SALT_BUCKETS = 64
 # Question-term rows up to this count are broadcast to the tasks holding the index.
 MAX_BROADCAST_QUERY_TERMS = 1_000_000
+# Most texts, and about as many term counts, of one block.
+BLOCK_TEXTS, BLOCK_TERMS = 4096, 1_000_000
 
 
 def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -56,26 +59,94 @@ def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return tf.withColumn("norm", norm)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts (id, norm, terms), each with its texts in the order of their ids, and for
+    each of its terms the numbers of the texts that hold it and the counts there."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch.column("terms")).to_numpy()
+        block = np.maximum(np.arange(len(sizes)) // BLOCK_TEXTS, (np.cumsum(sizes) - sizes) // BLOCK_TERMS)
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
+        for first, end in zip(cuts, cuts[1:]):
+            part = batch.slice(first, end - first)
+            part = part.take(pc.sort_indices(part.column("id"), null_placement="at_start"))
+            entries = part.column("terms").flatten()
+            words = entries.field("term").dictionary_encode()
+            term = words.indices.to_numpy()
+            order = np.argsort(term, kind="stable")
+            text = np.repeat(np.arange(len(part), dtype=np.int32), pc.list_value_length(part.column("terms")).to_numpy())
+            columns = {"ids": part.column("id"), "norms": part.column("norm"), "terms": words.dictionary,
+                       "ends": pa.array(np.cumsum(np.bincount(term, minlength=len(words.dictionary)))),
+                       "texts": pa.array(text[order]), "counts": pa.array(entries.field("tf").to_numpy()[order])}
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns.values()], list(columns))
+
+
+def _blocks(counts: DataFrame, id_col: str, prefix: str) -> DataFrame:
+    """A term-count table packed into blocks, with ``prefix`` before the names of the columns."""
+    kind = counts.schema[id_col].dataType.simpleString()
+    texts = counts.groupBy(F.col(id_col).alias("id")).agg(
+        F.first("norm").alias("norm"), F.collect_list(F.struct("term", F.col("tf").cast("long").alias("tf"))).alias("terms"))
+    packed = texts.mapInArrow(_packed, f"ids array<{kind}>, norms array<double>, terms array<string>, "
+                                       "ends array<long>, texts array<int>, counts array<long>")
+    return packed.select(*(F.col(name).alias(prefix + name) for name in packed.columns))
+
+
+def _best_of_blocks(k: int, schema: pa.Schema):
+    """The ``k`` best texts of a block for every question of another, from rows with both."""
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                cell = {name: batch.column(name)[row].values for name in batch.schema.names}
+                flat = {name: x.to_numpy() for name, x in cell.items() if name[2:] in ("norms", "ends", "texts", "counts")}
+                # The questions' terms that the block has, question by question.
+                place = pc.index_in(cell["q_terms"], value_set=cell["d_terms"]).fill_null(-1).to_numpy()
+                place = np.repeat(place, np.diff(flat["q_ends"], prepend=0))
+                held = np.flatnonzero(place >= 0)
+                held = held[np.argsort(flat["q_texts"][held], kind="stable")]
+                starts = np.concatenate(([0], flat["d_ends"]))
+                texts, counts = flat["d_texts"], flat["d_counts"].astype(np.float64)
+                asked, firsts = np.unique(flat["q_texts"][held], return_index=True)
+                begin, end = starts[place[held]].tolist(), starts[place[held] + 1].tolist()
+                times = flat["q_counts"][held].tolist()
+                found = []
+                for question, first, last in zip(asked.tolist(), firsts.tolist(), [*firsts[1:].tolist(), len(held)]):
+                    score = np.zeros(len(flat["d_norms"]))
+                    for i in range(first, last):
+                        score[texts[begin[i]:end[i]]] += times[i] * counts[begin[i]:end[i]]
+                    score /= flat["q_norms"][question] * flat["d_norms"]
+                    for _ in range(min(k, len(score))):
+                        # Of equal scores the first is taken, which has the smallest id.
+                        top = int(score.argmax())
+                        if score[top] <= 0:
+                            break
+                        found.append((question, top, score[top]))
+                        score[top] = 0
+                question, text, score = zip(*found) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays(
+                    [cell["q_ids"].take(pa.array(question, pa.int64())), cell["d_ids"].take(pa.array(text, pa.int64())),
+                     pa.array(score, pa.float64())], schema=schema)
+    return best
+
+
 def cosine_top_k(queries: DataFrame, query_id: str, index: DataFrame, doc_id: str,
-                 k: int = TOP_K, salt_buckets: int = RANK_SALT_BUCKETS) -> DataFrame:
+                 k: int = TOP_K) -> DataFrame:
     """(query_id, rank, doc_id, score): the ``k`` best documents per query by cosine of
     term counts, ties to the smaller document id; zero scores never appear.
 
     ``queries`` and ``index`` are term-count tables as made by :func:`term_counts`.
     """
-    q = queries.select(F.col(query_id), F.col("term"), F.col("tf").alias("_qtf"),
-                       F.col("norm").alias("_qnorm"))
-    d = index.select(F.col(doc_id), F.col("term"), F.col("tf").alias("_dtf"),
-                     F.col("norm").alias("_dnorm"))
-    dots = (d.join(broadcast_if_small(q, MAX_BROADCAST_QUERY_TERMS), "term")
-            .groupBy(query_id, doc_id)
-            .agg(F.sum(F.col("_qtf") * F.col("_dtf")).alias("_dot"),
-                 F.first("_qnorm").alias("_qnorm"), F.first("_dnorm").alias("_dnorm")))
-    scored = dots.select(query_id, doc_id,
-                         (F.col("_dot") / (F.col("_qnorm") * F.col("_dnorm"))).alias("score"))
-    scored = scored.where(F.col("score") > 0)
-    top = top_k_per_group(scored, [query_id], [F.desc("score"), F.asc(doc_id)], k,
-                          salt_col=doc_id, salt_buckets=salt_buckets)
+    spark = queries.sparkSession
+    asked = queries.count()
+    known = index.join(broadcast_if_small(queries.select("term").distinct(), MAX_BROADCAST_QUERY_TERMS), "term", "left_semi")
+    # Blocks are few and take long, so they are dealt by number, not by size.
+    texts = _blocks(known, doc_id, "d_").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    questions = _blocks(queries, query_id, "q_").repartition(math.ceil(max(asked, 1) / MAX_BROADCAST_QUERY_TERMS))
+    if asked <= MAX_BROADCAST_QUERY_TERMS:
+        questions = F.broadcast(questions)
+    schema = T.StructType([T.StructField(query_id, queries.schema[query_id].dataType),
+                           T.StructField(doc_id, index.schema[doc_id].dataType), T.StructField("score", T.DoubleType())])
+    scored = texts.crossJoin(questions).mapInArrow(_best_of_blocks(k, to_arrow_schema(schema)), schema)
+    top = top_k_per_group(scored, [query_id], [F.desc("score"), F.asc(doc_id)], k)
     return top.select(query_id, F.col("rank").cast("int").alias("rank"), doc_id, "score")
 
 

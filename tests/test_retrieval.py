@@ -164,3 +164,35 @@ def test_many_question_vectors_are_answered_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "MAX_QUESTIONS", 16)
     assert rows_of(vectors.nearest_to_questions(table, table, "id", "v", 2).collect()) == whole
     assert len(whole) == 48
+
+
+def _ranked_rows(spark, base, monkeypatch, job, group):
+    """The job's rows, and how many scored pairs it ranked for each column in ``group``."""
+    ranked = []
+
+    def counted(df, group_cols, *args, **kwargs):
+        if group_cols == [group]:
+            ranked.append(df.count())
+        return top_k_per_group(df, group_cols, *args, **kwargs)
+
+    monkeypatch.setattr(retrieval, "top_k_per_group", counted)
+    return job(spark, base).collect(), ranked[0]
+
+
+def _many_pages(spark, base):
+    # Made-up pages and questions that all share a word, so every pair has a score.
+    pages = [(i, f"flow {'flow ' * (i % 5)}word{i % 40} Word{i % 7}") for i in range(600)]
+    asked = [(i, f"flow word{i} word{i % 3}") for i in range(50)]
+    write_table(spark, base, "guide_pages", [(d, None, None, None, t) for d, t in pages],
+                "doc_id bigint, url string, title string, fetched_at timestamp_ntz, body string")
+    write_table(spark, base, "chat_prompts", [(p, None, None, t) for p, t in asked],
+                "prompt_id bigint, asked_at timestamp_ntz, system_message string, question string")
+    return brute_top_k(pages, asked)
+
+
+def test_answers_rank_few_pages_of_each_question(spark, workdir, monkeypatch):
+    base = f"{workdir}/tables"
+    want = _many_pages(spark, base)
+    rows, ranked = _ranked_rows(spark, base, monkeypatch, retrieval.answer_with_retrieval, "prompt_id")
+    assert {r.prompt_id: r.context_doc_ids for r in rows} == {q: [d for d, _ in best] for q, best in want.items()}
+    assert ranked <= 50 * 3 * 8  # at most three pages from each of the eight partitions
