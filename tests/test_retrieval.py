@@ -205,3 +205,11 @@ def test_retrieval_ranks_few_pages_of_each_question(spark, workdir, monkeypatch)
     assert {(r.prompt_id, r.rank): (r.doc_id, round(r.score, 9)) for r in rows} == {
         (q, i): hit for q, best in want.items() for i, hit in enumerate(best, 1)}
     assert ranked <= 50 * 3 * 8
+
+
+def test_prompts_rank_few_pages_of_each_question(spark, workdir, monkeypatch):
+    base = f"{workdir}/tables"
+    want = _many_pages(spark, base)
+    rows, ranked = _ranked_rows(spark, base, monkeypatch, retrieval.prompt_assemble, "prompt_id")
+    assert {r.prompt_id: r.context_doc_ids for r in rows} == {q: [d for d, _ in best] for q, best in want.items()}
+    assert ranked <= 50 * 3 * 8
