@@ -41,6 +41,8 @@ from meterline.sources.tables import read_table
 TOP_K = 3
 # Question-term rows up to this count are broadcast to the tasks holding the index.
 MAX_BROADCAST_QUERY_TERMS = 1_000_000
+# Texts whose terms one task counts.
+COUNTED_TEXTS = 4096
 # Most texts, and about as many term counts, of one block.
 BLOCK_TEXTS, BLOCK_TERMS = 4096, 1_000_000
 
@@ -51,8 +53,10 @@ def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     have no token give no rows. Texts are partitioned by id first, so counting needs
     no further shuffle and the norm is a window over one text's distinct tokens (as
     many rows as the text has words at most), evaluated where the counts already are;
-    each text is tokenised once."""
-    local = df.select(id_col, text_col).repartition(id_col)
+    each text is tokenised once. A task counts about ``COUNTED_TEXTS`` texts, however many
+    there are, as their terms take far more memory than the texts."""
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / COUNTED_TEXTS))
+    local = df.select(id_col, text_col).repartition(parts, id_col)
     exploded = local.select(F.col(id_col), F.explode(tokens(F.col(text_col))).alias("term"))
     tf = exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
     norm = F.sqrt(F.sum(F.col("tf") * F.col("tf")).over(Window.partitionBy(id_col)))

@@ -213,3 +213,22 @@ def test_prompts_rank_few_pages_of_each_question(spark, workdir, monkeypatch):
     rows, ranked = _ranked_rows(spark, base, monkeypatch, retrieval.prompt_assemble, "prompt_id")
     assert {r.prompt_id: r.context_doc_ids for r in rows} == {q: [d for d, _ in best] for q, best in want.items()}
     assert ranked <= 50 * 3 * 8
+
+
+def test_benchmark_questions_rank_few_documents_each(spark, workdir, monkeypatch):
+    base = f"{workdir}/tables"
+    # Made-up documents and questions that all share a word.
+    docs = [(i, f"flow word{i % 40} word{i % 7}") for i in range(600)]
+    items = [(i, f"flow word{i} word{i % 3}") for i in range(50)]
+    write_table(spark, base, "documents", docs, "doc_id bigint, text string")
+    write_table(spark, base, "benchmark", items, "item_id bigint, text string")
+    rows, ranked = _ranked_rows(spark, base, monkeypatch, retrieval.benchmark_retrieval, "item_id")
+    assert {(r.item_id, r.rank): (r.doc_id, round(r.score, 9)) for r in rows} == {
+        (q, i): hit for q, best in brute_top_k(docs, items).items() for i, hit in enumerate(best, 1)}
+    assert ranked <= 50 * 3 * 8
+
+
+def test_many_texts_are_counted_by_many_tasks(spark):
+    texts = spark.range(100_000).select("id", F.lit("some words").alias("text"))
+    counts = retrieval.term_counts(texts, "id", "text")
+    assert counts.groupBy(F.spark_partition_id()).count().count() > 20
