@@ -168,3 +168,16 @@ def test_candidate_links_grow_with_a_group_not_with_its_square():
         batch = pa.RecordBatch.from_pydict({"signature": [s for s, _ in rows], "set": [key for _, key in rows]})
         return {(a, b) for found in near_duplicates._meet(iter([batch])) for a, b in zip(*(found.column(c).to_pylist() for c in "ab"))}
     assert len(links(4000)) < 5 * len(links(1000)) < 5 * 8000
+
+
+def test_many_sets_with_one_signature_are_passed_on_as_few():
+    codes, keys = np.repeat(np.array([5 << 60 | 1 << 12, 6 << 60 | 1 << 12], np.uint64), 5000), np.tile(np.arange(5000), 2)
+    parts = [near_duplicates._packed(codes[i::2], keys[i::2], 4) for i in range(2)]
+    assert [len(x) for part in parts for x in part.column("signed").to_pylist()] == 2 * [0, 2 * 14 * 16, 0, 0]
+    found = near_duplicates._met(pa.Table.from_batches(parts)).to_pylist()
+    group = {key: {key} for key in range(5000)}
+    for link in found:
+        if link["sure"] and group[link["a"]] is not group[link["b"]]:
+            joined = group[link["a"]] | group[link["b"]]
+            group.update(dict.fromkeys(joined, joined))
+    assert len(group[0]) == 5000 and len(found) < 2 * 5000
