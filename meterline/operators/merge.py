@@ -9,9 +9,17 @@ holds it; ``earliest_file_rows`` computes that end state in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.broadcast import broadcast_if_small
+
+# Up to so many keys with rows to leave out are sent to every task.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def insert_only_new(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is absent from ``target``.
@@ -54,3 +62,28 @@ def earliest_file_rows(rows: DataFrame, key: str, order_col: str) -> DataFrame:
     return (rows.join(first, key)
             .where(F.col(order_col) == F.col("_first_order"))
             .drop("_first_order"))
+
+
+@contextmanager
+def new_rows_in_order(batch: DataFrame, target: DataFrame, key: str, order_col: str) -> Iterator[DataFrame]:
+    """The rows that loading the batch's files one by one in ``order_col`` order adds to ``target``.
+
+    The same rows as :func:`earliest_file_rows` followed by :func:`insert_only_new`, for
+    batches of which most rows are new. Only keys are shuffled, to find those that the target
+    or several files hold. As long as they are few, the rows themselves stay where they are
+    read. The keys found are kept until the context ends.
+    """
+    batch = batch.where(F.col(order_col).isNotNull())
+    held = batch.select(key, F.col(order_col).alias("_order")).unionByName(
+        target.select(key), allowMissingColumns=True)
+    repeated = (held.groupBy(key)
+                .agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"),
+                     F.max(F.col("_order").isNull()).alias("_known"))
+                .where("_known or _first < _last")
+                .select(F.col(key).alias("_repeated"), "_first", "_known").persist())
+    try:
+        yield batch.join(broadcast_if_small(repeated, MAX_BROADCAST_KEYS),
+                         (F.col(key) == F.col("_repeated")) & (F.col("_known") | (F.col(order_col) > F.col("_first"))),
+                         "left_anti")
+    finally:
+        repeated.unpersist()

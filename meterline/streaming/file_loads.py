@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.functions.keys import row_key_hex
-from meterline.operators.merge import earliest_file_rows, insert_only_new
+from meterline.operators.merge import new_rows_in_order
 from meterline.plans.loads import create_table_if_absent, pruned_target, service_columns
 from meterline.sources import csv_lines
 from meterline.sources.trips import dropoff_col, file_month, pickup_col, without_gz
@@ -64,14 +64,15 @@ def incremental_file_load(spark: SparkSession, landing: str, target: str, checkp
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         keyed = _keyed_batch(batch, service)
-        first = earliest_file_rows(keyed, "unique_row_id", "_fm").drop("_fm")
         folder = f"batch-{run}-{batch_id}"
         others = (read_batches(session, target, probe.schema)
                   .where(~F.col("_metadata.file_path").contains(f"/{folder}/")))
         known = pruned_target(session, batch, others, service, by_partition=False)
-        new = insert_only_new(first, known, "unique_row_id")
-        (new.sortWithinPartitions(pickup_col(service))
-         .write.mode("overwrite").parquet(f"{target}/{folder}"))
+        # As bytes a key takes half the room of its text.
+        key = F.unhex("unique_row_id").alias("_key")
+        with new_rows_in_order(keyed.select("*", key), known.select(key), "_key", "_fm") as new:
+            (new.drop("_key", "_fm").sortWithinPartitions(pickup_col(service))
+             .write.mode("overwrite").parquet(f"{target}/{folder}"))
 
     query = (stream.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from meterline.operators.merge import earliest_file_rows, insert_only_new
+from meterline.operators import merge
+from meterline.operators.merge import earliest_file_rows, insert_only_new, new_rows_in_order
 from meterline.plans import loads
 from meterline.sources.trips import YELLOW_COLUMNS
 
@@ -46,6 +47,20 @@ def test_earliest_file_rows_keeps_all_rows_of_first_file(spark):
     assert got == ["feb", "jan-1", "jan-2"]
 
 
+@pytest.mark.parametrize("most", [merge.MAX_BROADCAST_KEYS, 0])
+def test_new_rows_in_order_stay_where_they_are_read(spark, monkeypatch, most):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", most)
+    rows = [(f"k{n % 40}", n % 3, n) for n in range(100)] + [("hot", m, m) for m in (2, 1, 1, 3)] + [("k1", None, -1)]
+    batch = (spark.createDataFrame(rows, "k string, m int, tag int").repartition(5)
+             .withColumn("part", F.spark_partition_id()).localCheckpoint())
+    target = spark.createDataFrame([("k3",), ("k3",), ("k39",), ("other",)], "k string")
+    with new_rows_in_order(batch, target, "k", "m") as new:
+        got = new.withColumn("now", F.spark_partition_id()).collect()
+    want = insert_only_new(earliest_file_rows(batch, "k", "m"), target, "k").collect()
+    assert sorted(r.tag for r in got) == sorted(r.tag for r in want) and 0 < len(got) < 100
+    assert most == 0 or all(r.part == r.now for r in got)
+
+
 def test_earliest_file_rows_with_a_hot_key(spark):
     hot = spark.range(30000).select(F.lit("hot").alias("k"), (F.col("id") % 3).cast("int").alias("m"))
     cold = spark.range(1000).select(F.col("id").cast("string").alias("k"), F.lit(5).alias("m"))
