@@ -29,6 +29,15 @@ def _table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols.astype("<u4"), scaled.astype("<u4")
 
 
+def _places(symbols: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The place of each id among the symbols; a table is faster than a search, where the ids are small."""
+    if symbols[-1] >= 1 << 22:
+        return np.searchsorted(symbols, ids)
+    table = np.zeros(int(symbols[-1]) + 1, np.int32)
+    table[symbols] = np.arange(len(symbols))
+    return table[ids]
+
+
 def encode(ids: np.ndarray) -> bytes:
     """One segment with all ``ids`` (unsigned, fewer than 2**SCALE different ones)."""
     if not len(ids):
@@ -38,7 +47,7 @@ def encode(ids: np.ndarray) -> bytes:
     if blocks == 1:
         steps = -(-len(ids) // LANES)
     codes = np.zeros(blocks * steps * LANES, np.int64)
-    codes[:len(ids)] = np.searchsorted(symbols, ids)
+    codes[:len(ids)] = _places(symbols, ids)
     codes = codes.reshape(blocks, steps, LANES)
     f = freq.astype(np.uint64)
     start = np.cumsum(f) - f

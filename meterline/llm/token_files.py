@@ -10,7 +10,8 @@ leaves no half-written or doubled segment.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 
 from meterline.llm import rans
 from meterline.llm.bpe import byte_letters, read_vocabulary
-from meterline.llm.pieces import PieceEncoder
+from meterline.llm.piece_table import PieceTable
 from meterline.llm.words import add_columns
 from meterline.operators.broadcast import broadcast_if_small
 from meterline.session import run_folder
@@ -33,16 +34,48 @@ END_ID = 2
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> PieceEncoder:
+def _encoder(vocabulary: str) -> PieceTable:
     """Kept between the tasks of a worker process, with the pieces it has met."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [t["content"] for t in json.loads(vocabulary).get("added_tokens", [])]
-    letter, merge = byte_letters().__getitem__, tokenizer.model.tokenize
-    return PieceEncoder(lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
-                        lambda word: [t.id for t in merge("".join(map(letter, word.encode())))],
-                        special, limit=400_000)
+    letters, ids = byte_letters(), tokenizer.get_vocab()
+    tokens = [b""] * (max(ids.values()) + 1)
+    byte_of = {c: b for b, c in enumerate(letters)}
+    for token, i in ids.items():
+        if token not in special:
+            tokens[i] = bytes(byte_of[c] for c in token)
+    return PieceTable(_merge_many(tokenizer, letters), tokens, special, _pack(vocabulary))
+
+
+def _merge_many(tokenizer: Tokenizer, letters: list[str]) -> Callable[[list[str]], list[list[int]]]:
+    """A function that gives the ids of each of many strings.
+
+    Strings that are one word are merged in a single call. The byte FF stands between them: no text
+    has it, so no token joins it to others. That call needs no search for words.
+    """
+    merges = Tokenizer(tokenizer.model)
+    table, gap = dict(enumerate(letters)), tokenizer.token_to_id(letters[0xFF])
+    alone = sum(letters[0xFF] in token for token in tokenizer.get_vocab()) == 1
+    # Some vocabularies put a space before the first word.
+    plain = alone and tokenizer.encode("a", add_special_tokens=False).tokens == ["a"]
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        is_word = [plain and t[t[:1] == " ":].isalpha() for t in texts]
+        words = [t for t, w in zip(texts, is_word) if w]
+        found: list[list[int]] = []
+        for k in range(0, len(words), 1000):
+            joined = b"\xff".join(map(str.encode, words[k:k + 1000])).decode("latin-1").translate(table)
+            ids = merges.encode_batch_fast([joined], add_special_tokens=False)[0].ids
+            ends = [*np.flatnonzero(np.array(ids) == gap).tolist(), len(ids)]
+            found += [ids[a + 1:b] for a, b in zip([-1, *ends], ends)]
+        others = tokenizer.encode_batch_fast([t for t, w in zip(texts, is_word) if not w], add_special_tokens=False)
+        of_words, of_others = iter(found), (e.ids for e in others)
+        return [next(of_words if w else of_others) for w in is_word]
+
+    return encode
 
 
 def _pack(vocabulary: str) -> str:
@@ -62,9 +95,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     kind = _pack(vocabulary)
 
     def encode(column: pa.Array) -> list[pa.Array]:
-        ids, ends = _encoder(shared.value).column(column)
-        ids, end = ids.astype(kind), np.array([end_id], kind).tobytes()
-        return [pa.array([ids[a:b].tobytes() + end for a, b in zip(ends, ends[1:])], pa.binary())]
+        end = np.array([end_id], kind).tobytes()
+        return [pa.array([ids + end for ids in _encoder(shared.value).column(column)], pa.binary())]
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, keys, packed, size = TaskContext.get().partitionId(), 0, [], [], 0

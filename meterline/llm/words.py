@@ -144,13 +144,18 @@ def words_of(column: pa.Array, rule: WordRule) -> Words:
     after[:-1] = inside[1:]
     after[cuts[cuts > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
-    values, hashes, i = rule.values(), np.empty(len(starts), np.uint64), 0
+    return Words(byte_hashes(data, starts, ends, rule.values()), starts, ends, np.searchsorted(starts, offsets), data)
+
+
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """Hash of each of the ascending spans of ``data`` that don't overlap."""
+    hashes, i = np.empty(len(starts), np.uint64), 0
     while i < len(starts):
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + BLOCK, "right")))
         low = starts[i]
         hashes[i:j] = span_sums(values[data[low:ends[j - 1]]], starts[i:j] - low, ends[i:j] - low)
         i = j
-    return Words(mix(hashes), starts, ends, np.searchsorted(starts, offsets), data)
+    return mix(hashes)
 
 
 def window_hashes(hashes: np.ndarray, k: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from meterline.llm import bpe, near_duplicates, nearest_vectors, rans, repeated_passages, token_files
+from meterline.llm import bpe, near_duplicates, nearest_vectors, piece_table, rans, repeated_passages, token_files
 from meterline.llm.components import components
 
 DOCS = "doc_id long, text string"
@@ -122,6 +122,11 @@ def test_entropy_coding_round_trip(n):
     assert (rans.decode(rans.encode(ids)) == ids).all()
 
 
+def test_entropy_coding_of_large_ids():
+    ids = np.array([7, 1 << 31, 7, (1 << 32) - 1], np.uint32)
+    assert (rans.decode(rans.encode(ids)) == ids).all()
+
+
 def test_damaged_segment_is_noticed():
     # Deliberately corrupted data.
     data = bytearray(rans.encode(np.arange(50_000, dtype=np.uint32) % 999))
@@ -130,6 +135,36 @@ def test_damaged_segment_is_noticed():
         rans.decode(bytes(data))
 
 
+def made_up_texts(seed: int) -> list[str | None]:
+    """Random strings with white space, marks and letters in unusual places."""
+    rng = random.Random(seed)
+    parts = [*"ab c  \n\t.,('sdé ½²中🎉_-\r\x00\x1c\x85\xa0\u2003\u3000", "<|endoftext|>", "'ll", "the", " hello", " été", ".\nNew"]
+    return [*("".join(rng.choice(parts) for _ in range(rng.randrange(30))) for _ in range(5000)), None, "", "a" * 5000]
+
+
+@pytest.mark.parametrize("same_hash", [False, True])
+def test_ids_from_pieces_equal_the_library(vocabulary, monkeypatch, same_hash):
+    if same_hash:
+        monkeypatch.setattr(piece_table, "byte_hashes", lambda data, starts, ends: np.ones(len(starts), np.uint64))
+    library, texts = Tokenizer.from_str(vocabulary), made_up_texts(6)
+    token_files._encoder.cache_clear()
+    found = token_files._encoder(vocabulary).column(pa.array(texts))
+    token_files._encoder.cache_clear()
+    kind = token_files._pack(vocabulary)
+    assert [np.frombuffer(x, kind).tolist() for x in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_each_piece_is_encoded_once_and_with_others(vocabulary):
+    token_files._encoder.cache_clear()
+    encoder, calls = token_files._encoder(vocabulary), []
+    encode = encoder.encode
+    encoder.encode = lambda pieces: calls.append(pieces) or encode(pieces)
+    for _ in range(2):
+        encoder.column(pa.array(["one two, three.\nTwo (two) four", "two one three"]))
+    token_files._encoder.cache_clear()
+    assert [sorted(c) for c in calls] == [sorted(["one", " two", ",", " three", ".", "\n", "Two", " (", "two", ")", " four", " one"])]
+
+
 def test_token_files_round_trip(spark, vocabulary, workdir):
     rows = [(3, "three words here"), (1, None), (2, ""), (3, "again"), (None, "no id")]
     token_files.write_token_files(spark.createDataFrame(rows, DOCS), f"{workdir}/ids", vocabulary, segment=4)
